@@ -1,0 +1,23 @@
+"""Joins against lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to a lookup, broadcasting it only when its row count is small.
+
+    The lookup is counted first (one cheap action over the lookup alone).  At
+    or under ``max_rows`` it is broadcast, so the large side is never
+    shuffled; above that the join is left to a regular shuffle join.
+    """
+    n = small.count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
