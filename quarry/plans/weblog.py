@@ -334,3 +334,19 @@ FROM records"""
 def lenient_access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Common and combined lines, with optional size, referrer and agent."""
     return wl.lenient_parse(lines(spark, tables_dir))
+
+
+_LENIENT_RE2 = (r'\A(' + _NS + r'+) (' + _NS + r'+) (' + _NS + r'+) \[([\w:/]+' + _SP + r'[+-]\d{4})\] "('
+                + _DOT + r'*?)" (\d{3}) (\d+|-)( "([^"]*)" "([^"]*)")?[ \r]*\z')
+
+LENIENT_ACCESS_LOG_PARSE_SQL = f"""
+WITH lines AS (SELECT DISTINCT ON (log_file, line_no) log_file, line_no, line FROM access_log_lines),
+g AS (SELECT log_file, line_no, regexp_extract(line, '{_LENIENT_RE2}',
+        ['ip', 'ident', 'usr', 'ts_raw', 'request', 'status', 'size', 'suffix', 'referrer', 'agent']) AS m
+      FROM lines WHERE regexp_matches(line, '{_LENIENT_RE2}'))
+SELECT log_file, line_no, m.ip, nullif(m.ident, '-') AS ident, nullif(m.usr, '-') AS user, m.ts_raw,
+  timezone('UTC', try_strptime(m.ts_raw, '%d/%b/%Y:%H:%M:%S %z')) AS ts, m.request, m.status::INT AS status,
+  try_cast(m.size AS BIGINT) AS bytes,
+  CASE WHEN m.suffix <> '' THEN nullif(m.referrer, '-') END AS referrer,
+  CASE WHEN m.suffix <> '' THEN nullif(m.agent, '-') END AS agent
+FROM g"""

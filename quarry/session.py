@@ -7,6 +7,8 @@ tuned for (adaptive execution, UTC session time, no web UI).
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -34,17 +36,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
     It comes from ``spark.checkpoint.dir`` (or a directory already set on the
-    SparkContext).  Jobs that cut lineage write below it, so it must be on
-    storage every executor can reach; there is no local fallback.
+    SparkContext).  Jobs that cut lineage write below it, so on a cluster it
+    must be storage every executor can reach and there is no fallback.  Only
+    a local-mode session, where driver and executors share one machine, gets
+    a fresh temporary folder when nothing is set.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
-        if directory:
-            spark.sparkContext.setCheckpointDir(directory)
-            directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; it must name a shared folder "
-            "for checkpoints and staged tables")
+        if not directory and sc.master.startswith("local"):
+            directory = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+        if not directory:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; it must name a shared folder "
+                "for checkpoints and staged tables")
+        sc.setCheckpointDir(directory)
+        directory = sc.getCheckpointDir()
     return directory

@@ -46,19 +46,19 @@ def kv_line(key, value) -> Column:
     return F.concat_ws("\t", _as_text(key), F.coalesce(_as_text(value), F.lit("")))
 
 
-def write_kv_lines(df: DataFrame, key: str, value, path: str, *,
-                   sort: bool = True, extra_inputs: Iterable[str] = ()) -> None:
+def write_kv_lines(df: DataFrame, key, value, path: str, *,
+                   order: list | None = None, extra_inputs: Iterable[str] = ()) -> None:
     """Write ``key<TAB>value`` lines, replacing ``path``.
 
-    With ``sort`` the output is totally ordered by the key's bytes: a range
+    ``order`` (columns of ``df``) gives a total order of the output: a range
     shuffle orders the part files, so reading them in name order gives the
     sorted result without funnelling it through one task.
     """
     guard_output(df, path, extra_inputs)
-    rows = df.select(F.col(key).alias("_k"), _as_text(value).alias("_v"))
-    if sort:
-        rows = rows.orderBy("_k")
-    rows.select(kv_line("_k", "_v").alias("value")).write.mode("overwrite").text(path)
+    rows = df
+    if order:
+        rows = rows.orderBy(*order)
+    rows.select(kv_line(key, value).alias("value")).write.mode("overwrite").text(path)
 
 
 def write_sharded(df: DataFrame, key: str, value, path: str, n: int, *,
