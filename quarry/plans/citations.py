@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import edges as ed
+from quarry.operators import graph as gr
 from quarry.operators import text as tx
 from quarry.sources import tables
 
@@ -146,3 +147,50 @@ p AS (SELECT string_split(trim(line, ' \t\r'), ',') AS parts FROM lines),
 c AS (SELECT trim(parts[1], ' \t\r') AS a, trim(parts[2], ' \t\r') AS b FROM p WHERE len(parts) = 2)
 SELECT a::BIGINT AS citing, b::BIGINT AS cited, count(*)::BIGINT AS n FROM c
 WHERE regexp_full_match(a, '[0-9]+') AND regexp_full_match(b, '[0-9]+') GROUP BY 1, 2"""
+
+
+# --- graph algorithms --------------------------------------------------------
+
+def citation_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every patent over distinct citations without self-citations."""
+    return gr.pagerank(edges(spark, tables_dir))
+
+
+def citation_hits_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hub and authority scores of every patent."""
+    return gr.hits(edges(spark, tables_dir))
+
+
+def citation_weak_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weakly connected component (smallest member) and its size, per patent."""
+    return gr.weak_components(edges(spark, tables_dir))
+
+
+def citation_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patents reached in one step and within two steps."""
+    return gr.two_hop_reach(edges(spark, tables_dir))
+
+
+CITATION_TWO_HOP_REACH_SQL = _SQL_EDGES + """,
+p AS (SELECT DISTINCT src, dst FROM edges),
+r AS (SELECT src, dst FROM p UNION SELECT p1.src, p2.dst FROM p p1 JOIN p p2 ON p1.dst = p2.src)
+SELECT s.src AS vertex,
+  (SELECT count(*) FROM p WHERE p.src = s.src AND p.dst <> s.src)::BIGINT AS direct,
+  (SELECT count(*) FROM r WHERE r.src = s.src AND r.dst <> s.src)::BIGINT AS within_two
+FROM (SELECT DISTINCT src FROM p) s"""
+
+
+def citation_descendant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patents reachable through citation chains of any length, and the depth."""
+    return gr.descendant_counts(edges(spark, tables_dir))
+
+
+def co_citation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of patents cited together by at least two citing patents."""
+    return gr.co_citation_pairs(edges(spark, tables_dir))
+
+
+CO_CITATION_PAIRS_SQL = _SQL_EDGES + """,
+s AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst)
+SELECT x.dst AS a, y.dst AS b, count(*)::BIGINT AS n FROM s x JOIN s y ON x.src = y.src AND x.dst < y.dst
+GROUP BY 1, 2 HAVING count(*) >= 2"""
