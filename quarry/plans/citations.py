@@ -12,6 +12,7 @@ registered as views under their names; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import edges as ed
 from quarry.operators import graph as gr
@@ -194,3 +195,16 @@ CO_CITATION_PAIRS_SQL = _SQL_EDGES + """,
 s AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst)
 SELECT x.dst AS a, y.dst AS b, count(*)::BIGINT AS n FROM s x JOIN s y ON x.src = y.src AND x.dst < y.dst
 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+
+def approx_distinct_patents(spark: SparkSession, tables_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct vertices (src or dst) and distinct sources, in one pass.
+
+    One HyperLogLog sketch per column; the vertex estimate is the union of
+    the two sketches, so the edge list is read once and never exploded.
+    """
+    sketches = edges(spark, tables_dir).agg(
+        F.hll_sketch_agg("src", lg_k).alias("_s"), F.hll_sketch_agg("dst", lg_k).alias("_d"))
+    return sketches.select(
+        F.hll_sketch_estimate(F.hll_union("_s", "_d")).cast("double").alias("vertices"),
+        F.hll_sketch_estimate("_s").cast("double").alias("sources"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import index as ix
 from quarry.operators import pairs as pr
+from quarry.operators import sketches as sk
 from quarry.operators import text as tx
 from quarry.sources import tables
 
@@ -254,3 +255,22 @@ def bigram_conditional_probability(spark: SparkSession, tables_dir: str) -> Data
 
 BIGRAM_CONDITIONAL_PROBABILITY_SQL = _SQL_PAIRS + """
 SELECT first, second, n, n / sum(n) OVER (PARTITION BY first) AS p FROM counts"""
+
+
+# --- bounded-memory estimates ---------------------------------------------------
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct tokens (HyperLogLog++)."""
+    return tx.explode_tokens(corpus(spark, tables_dir)).agg(sk.approx_distinct("word").alias("words"))
+
+
+FREQUENT_SHARE = 0.001
+FREQUENT_BELOW = 0.0009
+FREQUENT_COUNTERS = 100_000
+
+
+def frequent_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens making up at least 0.1% of all tokens, with estimated counts."""
+    words = tx.explode_tokens(corpus(spark, tables_dir))
+    hits = sk.heavy_hitters(words, "word", FREQUENT_SHARE, FREQUENT_BELOW, FREQUENT_COUNTERS)
+    return hits.select("word", F.col("estimate").alias("n"))

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import java_hash_shard
-from quarry.functions.weblog import first_token
+from quarry.functions.weblog import first_token, utc_day
 from quarry.operators import ordered as od
+from quarry.operators import sketches as sk
 from quarry.operators import text as tx
 from quarry.operators import weblog as wl
 from quarry.sources import tables
@@ -350,3 +351,43 @@ SELECT log_file, line_no, m.ip, nullif(m.ident, '-') AS ident, nullif(m.usr, '-'
   CASE WHEN m.suffix <> '' THEN nullif(m.referrer, '-') END AS referrer,
   CASE WHEN m.suffix <> '' THEN nullif(m.agent, '-') END AS agent
 FROM g"""
+
+
+# --- bounded-memory estimates and samples ---------------------------------------
+
+def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct clients per UTC day (HyperLogLog++ per day)."""
+    recs = records(spark, tables_dir).where(F.col("ts").isNotNull())
+    return recs.groupBy(utc_day("ts").alias("day")).agg(sk.approx_distinct("ip").alias("clients"))
+
+
+def approx_size_quantiles_per_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact request count and approximate p50/p95/p99 response size per path."""
+    recs = wl.with_path(records(spark, tables_dir).where(F.col("bytes").isNotNull()))
+    return sk.approx_quantiles(recs, "path", "bytes")
+
+
+HEAVY_SHARE = 0.01
+HEAVY_BELOW = 0.009
+HEAVY_COUNTERS = 10_000
+
+
+def heavy_hitter_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients sending at least 1% of valid requests, with estimated counts."""
+    hits = sk.heavy_hitters(records(spark, tables_dir), "ip", HEAVY_SHARE, HEAVY_BELOW, HEAVY_COUNTERS)
+    return hits.select("ip", F.col("estimate").alias("requests"))
+
+
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 17
+
+
+def sampled_log_lines(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,
+                      seed: int = SAMPLE_SEED) -> DataFrame:
+    """Bernoulli sample of valid records: each record kept with probability ``fraction``.
+
+    Sampling runs inside each scan task, so the sample costs one pass and no
+    shuffle beyond de-duplicating lines; the same seed and input give the same
+    sample.
+    """
+    return records(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
