@@ -391,3 +391,12 @@ def sampled_log_lines(spark: SparkSession, tables_dir: str, fraction: float = SA
     sample.
     """
     return records(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def client_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ip, total_bytes, lines`` per client over valid lines (the streaming and upsert result)."""
+    return wl.bytes_per_client(records(spark, tables_dir))
+
+
+CLIENT_BYTES_SQL = _SQL_RECORDS + """
+SELECT ip, sum(bytes)::BIGINT AS total_bytes, count(*)::BIGINT AS lines FROM records GROUP BY ip"""
