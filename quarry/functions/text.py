@@ -35,6 +35,32 @@ def tokens(line) -> Column:
     return F.array_remove(F.split(_col(line), TOKEN_DELIMITERS), "")
 
 
+def cleaned_text(line) -> Column:
+    """``line`` with every comma and period deleted."""
+    return F.translate(_col(line), DELETED_PUNCTUATION, "")
+
+
+def word_runs(cleaned) -> Column:
+    """Maximal runs of ASCII word characters, in order."""
+    return F.regexp_extract_all(_col(cleaned), F.lit(WORD_RUN), 0)
+
+
+def empty_word_rule(cleaned, words) -> Column:
+    """Apply the ``split`` empty-word rule to the runs of a cleaned line.
+
+    An empty cleaned line gives ``['']``; a line with words whose first
+    character is not a word character (it does not start with its first
+    word) gets ``''`` in front; a line with only separators gives ``[]``.
+    """
+    cleaned, words = _col(cleaned), _col(words)
+    return (
+        F.when(cleaned == "", F.array(F.lit("")))
+        .when((F.size(words) > 0) & ~cleaned.startswith(words[0]),
+              F.concat(F.array(F.lit("")), words))
+        .otherwise(words)
+    )
+
+
 def clean_words(line, keep_empty: bool = True) -> Column:
     """Array of cleaned words of ``line``.
 
@@ -43,20 +69,13 @@ def clean_words(line, keep_empty: bool = True) -> Column:
     ``_``; every other character separates words.
 
     With ``keep_empty`` (the default) the empty-word rule of a Java
-    ``split`` on non-word runs is kept: a line that is empty after cleaning
-    gives ``['']``; a line with words whose first character is not a word
-    character starts with ``''``; a line with only separators gives ``[]``.
+    ``split`` on non-word runs is kept (see ``empty_word_rule``).  Frames of
+    many lines should prefer ``quarry.operators.pairs.clean_word_sequences``,
+    which computes the cleaned text and the runs once per line.
     """
-    cleaned = F.translate(_col(line), DELETED_PUNCTUATION, "")
-    words = F.regexp_extract_all(cleaned, F.lit(WORD_RUN), 0)
-    if not keep_empty:
-        return words
-    return (
-        F.when(cleaned == "", F.array(F.lit("")))
-        .when((F.size(words) > 0) & ~cleaned.rlike(r"^[A-Za-z0-9_]"),
-              F.concat(F.array(F.lit("")), words))
-        .otherwise(words)
-    )
+    cleaned = cleaned_text(line)
+    words = word_runs(cleaned)
+    return empty_word_rule(cleaned, words) if keep_empty else words
 
 
 def base_name(path) -> Column:

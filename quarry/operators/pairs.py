@@ -14,13 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import clean_words
+from quarry.functions.text import cleaned_text, empty_word_rule, word_runs
 from quarry.operators.ordered import previous_in_group
 
 
 def clean_word_sequences(lines: DataFrame, doc: str = "file_path", keep_empty: bool = True) -> DataFrame:
-    """``doc, line_no, words``: the cleaned word array of every line."""
-    return lines.select(doc, "line_no", clean_words("line", keep_empty).alias("words"))
+    """``doc, line_no, words``: the cleaned word array of every line.
+
+    The cleaned text and its word runs are separate projections, so each is
+    computed once per line before the empty-word rule looks at both.
+    """
+    cleaned = lines.select(doc, "line_no", cleaned_text("line").alias("_clean"))
+    runs = cleaned.select(doc, "line_no", "_clean", word_runs("_clean").alias("_runs"))
+    if not keep_empty:
+        return runs.select(doc, "line_no", F.col("_runs").alias("words"))
+    return runs.select(doc, "line_no", empty_word_rule("_clean", "_runs").alias("words"))
 
 
 def adjacent_pairs(sequences: DataFrame, doc: str = "file_path") -> DataFrame:

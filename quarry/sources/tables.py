@@ -29,10 +29,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_lines(df: DataFrame, key=("file_path", "line_no")) -> DataFrame:
     """One row per line key; repeated deliveries of a line count once.
 
-    The shuffle is on the full key, so a very large file still spreads over
-    many tasks.
+    A key always carries the same text, so rows with equal keys are whole
+    copies and ``distinct`` over the columns removes exactly the repeats.  It
+    plans as a hash aggregate on all columns (``dropDuplicates`` on the key
+    would keep ``first(line)``, a string buffer that forces a sort-based
+    aggregate).  The shuffle hashes the full key, so a very large file still
+    spreads over many tasks.
     """
-    return df.dropDuplicates(list(key))
+    return df.select(*key, *[c for c in df.columns if c not in key]).distinct()
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
