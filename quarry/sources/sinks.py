@@ -26,11 +26,17 @@ def _within(child: str, parent: str) -> bool:
 
 
 def guard_output(df: DataFrame, output: str, extra_inputs: Iterable[str] = ()) -> str:
-    """Qualified ``output``; raises when it overlaps an input of ``df``."""
+    """Qualified ``output``; raises when it overlaps an input of ``df``.
+
+    Overlap means the output is an input file or folder, contains one, or
+    lies inside a folder that holds input files (a write there would add
+    files to the input).
+    """
     spark = df.sparkSession
     out = _qualify(spark, output)
-    inputs = [_qualify(spark, p) for p in list(df.inputFiles()) + list(extra_inputs)]
-    for src in inputs:
+    files = [_qualify(spark, p) for p in df.inputFiles()]
+    roots = {f.rsplit("/", 1)[0] for f in files} | {_qualify(spark, p) for p in extra_inputs}
+    for src in set(files) | roots:
         if _within(src, out) or _within(out, src):
             raise ValueError(f"output path {output!r} overlaps input {src!r}")
     return out
