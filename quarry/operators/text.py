@@ -106,15 +106,13 @@ def tfidf_top_terms(lines: DataFrame, k: int = 10, doc: str = "doc") -> DataFram
 
     N is the number of documents with at least one token.  Document
     frequencies come from the term-frequency table itself (one row per
-    word and document), and N from a one-row aggregate cross-joined as a
-    scalar.
+    word and document), and N is a scalar subquery over the same table.
     """
     tf = term_frequencies(lines, doc).withColumnRenamed("n", "tf")
     df_ = tf.groupBy("word").agg(F.count("*").alias("df"))
-    n_docs = tf.agg(F.countDistinct(doc).alias("n_docs"))
+    n_docs = tf.agg(F.countDistinct(doc)).scalar()
     scored = (tf.join(df_, "word")
-              .crossJoin(n_docs)
-              .withColumn("score", F.col("tf") * F.log(F.col("n_docs") / F.col("df"))))
+              .withColumn("score", F.col("tf") * F.log(n_docs / F.col("df"))))
     ranked = top_per_group(scored, [doc], k, [F.col("score").desc(), F.col("word").asc()])
     return ranked.select(doc, "rank", "word", "tf", "score")
 
