@@ -113,6 +113,22 @@ def lenient_rejected(lines: DataFrame) -> DataFrame:
     return lines.where(~matches("line", LENIENT_LOG_PATTERN))
 
 
+def client_sizes(records: DataFrame) -> DataFrame:
+    """``ip, bytes``: one row per record, the unaggregated input of the per-client totals."""
+    return records.select("ip", "bytes")
+
+
+def line_counts_per_file(raw: DataFrame, key=("log_file", "line_no")) -> DataFrame:
+    """Per file: distinct lines, valid and bad lines, and repeated rows."""
+    per_line = raw.groupBy(*key).agg(F.count("*").alias("_copies"), F.first("line").alias("line"))
+    file_col = key[0]
+    return (per_line.groupBy(file_col).agg(
+        F.count("*").alias("total"),
+        F.count_if(matches("line", STRICT_LOG_PATTERN)).alias("valid"),
+        F.sum(F.col("_copies") - 1).cast("bigint").alias("repeats"))
+        .select(file_col, "total", "valid", (F.col("total") - F.col("valid")).alias("bad"), "repeats"))
+
+
 def bytes_per_client(records: DataFrame) -> DataFrame:
     """``ip, total_bytes, lines``: sum of sizes (NULL if none) and record count."""
     return records.groupBy("ip").agg(F.sum("bytes").alias("total_bytes"),

@@ -400,3 +400,16 @@ def client_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CLIENT_BYTES_SQL = _SQL_RECORDS + """
 SELECT ip, sum(bytes)::BIGINT AS total_bytes, count(*)::BIGINT AS lines FROM records GROUP BY ip"""
+
+
+def log_line_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality totals per log file: distinct, valid, bad lines and repeated rows."""
+    return wl.line_counts_per_file(raw_lines(spark, tables_dir))
+
+
+LOG_LINE_COUNTS_PER_FILE_SQL = f"""
+WITH k AS (SELECT log_file, line_no, count(*) AS c, any_value(line) AS line FROM access_log_lines GROUP BY 1, 2)
+SELECT log_file, count(*)::BIGINT AS total,
+  count(*) FILTER (WHERE regexp_matches(line, '{_STRICT_RE2}'))::BIGINT AS valid,
+  count(*) FILTER (WHERE NOT regexp_matches(line, '{_STRICT_RE2}'))::BIGINT AS bad,
+  sum(c - 1)::BIGINT AS repeats FROM k GROUP BY log_file"""
