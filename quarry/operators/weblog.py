@@ -59,19 +59,21 @@ def rejected_log_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~matches("line", STRICT_LOG_PATTERN))
 
 
-def log_line_counts(raw: DataFrame, key=("log_file", "line_no")) -> DataFrame:
-    """One row: total and valid distinct lines, bad lines, and repeated rows.
+def _per_line(raw: DataFrame, key) -> DataFrame:
+    # Copies of a line have the same text, so each row is tested before
+    # grouping and the group keeps fixed-width values only (a hash aggregate,
+    # not a sort over the text).
+    return (raw.select(*key, matches("line", STRICT_LOG_PATTERN).cast("int").alias("_ok"))
+            .groupBy(*key).agg(F.count("*").alias("_copies"), F.max("_ok").alias("_ok")))
 
-    Repeats are counted per key first (rows beyond the first), which also
-    yields the distinct lines, so the input is scanned and shuffled once.
-    """
-    per_line = raw.groupBy(*key).agg(F.count("*").alias("_copies"), F.first("line").alias("line"))
-    return (per_line.agg(
+
+def log_line_counts(raw: DataFrame, key=("log_file", "line_no")) -> DataFrame:
+    """One row: total and valid distinct lines, bad lines, and repeated rows."""
+    return (_per_line(raw, key).agg(
         F.count("*").alias("total"),
-        F.count_if(matches("line", STRICT_LOG_PATTERN)).alias("valid"),
-        F.sum(F.col("_copies") - 1).cast("bigint").alias("repeats"))
-        .select("total", "valid", (F.col("total") - F.col("valid")).alias("bad"),
-                F.coalesce("repeats", F.lit(0).cast("bigint")).alias("repeats")))
+        F.coalesce(F.sum("_ok"), F.lit(0)).cast("bigint").alias("valid"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeats"))
+        .select("total", "valid", (F.col("total") - F.col("valid")).alias("bad"), "repeats"))
 
 
 def duplicate_deliveries(raw: DataFrame, key=("log_file", "line_no")) -> DataFrame:
@@ -120,11 +122,10 @@ def client_sizes(records: DataFrame) -> DataFrame:
 
 def line_counts_per_file(raw: DataFrame, key=("log_file", "line_no")) -> DataFrame:
     """Per file: distinct lines, valid and bad lines, and repeated rows."""
-    per_line = raw.groupBy(*key).agg(F.count("*").alias("_copies"), F.first("line").alias("line"))
     file_col = key[0]
-    return (per_line.groupBy(file_col).agg(
+    return (_per_line(raw, key).groupBy(file_col).agg(
         F.count("*").alias("total"),
-        F.count_if(matches("line", STRICT_LOG_PATTERN)).alias("valid"),
+        F.sum("_ok").cast("bigint").alias("valid"),
         F.sum(F.col("_copies") - 1).cast("bigint").alias("repeats"))
         .select(file_col, "total", "valid", (F.col("total") - F.col("valid")).alias("bad"), "repeats"))
 

@@ -81,7 +81,7 @@ def request_volume_forecast(spark: SparkSession, tables_dir: str,
                             tables.ip_locations(spark, tables_dir))
     hourly = (recs.select(F.coalesce("location", F.lit("unknown")).alias("location"),
                           utc_day("ts").alias("day"),
-                          F.hour(F.timestamp_seconds(F.unix_seconds("ts"))).alias("h"))
+                          F.floor(F.pmod(F.unix_seconds("ts"), F.lit(86400)) / 3600).cast("int").alias("h"))
               .groupBy("location", "day", "h").agg(F.count("*").alias("requests")))
     last_day = hourly.agg(F.max("day")).scalar()
     recent = hourly.where(F.col("day") > F.date_sub(last_day, window_days))
