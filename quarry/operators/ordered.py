@@ -19,30 +19,30 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_dir
 
 
-def previous_in_group(df: DataFrame, group: list[str], order: str, values: list[str],
-                      block: int = 1 << 16, prefix: str = "prev_") -> DataFrame:
-    """Add ``prev_<v>`` for each value: the values of the row just before in the group.
+def previous_nonnull_in_group(df: DataFrame, group: list[str], order: str, value: str,
+                              out: str, block: int = 1 << 16) -> DataFrame:
+    """Add ``out``: ``value`` of the nearest earlier row of the group where it is not NULL.
 
-    ``order`` must be an integer column unique within the group.  Rows with no
-    predecessor get NULLs.
+    ``order`` is an integer column, unique within the group.  Inside a block
+    the nearest earlier value is a running ``last(..., ignorenulls)``; rows
+    with none in their block take the last value of the nearest earlier
+    block that has one, found by the same scan over one row per block.  The
+    block rows come from the already partitioned window output, and the
+    carry is joined back on the block key, so the large side is shuffled
+    once.
     """
     b = "_blk"
     rows = df.withColumn(b, F.floor(F.col(order) / block))
-    w = Window.partitionBy(*group, b).orderBy(order)
-    with_lag = rows.select("*", *[F.lag(v).over(w).alias(prefix + v) for v in values],
-                           (F.row_number().over(w) == 1).alias("_first"))
-    last_of_block = (rows.groupBy(*group, b)
-                     .agg(F.max_by(F.struct(*values), F.col(order)).alias("_last")))
-    wb = Window.partitionBy(*group).orderBy(b)
-    carried = last_of_block.select(*group, b, F.lag("_last").over(wb).alias("_carry"))
-    base = rows.columns
-    firsts = (with_lag.where("_first").select(*base)
-              .join(carried, [*group, b], "left")
-              .select(*base,
-                      *[F.col("_carry")[v].alias(prefix + v) for v in values],
-                      F.lit(True).alias("_first")))
-    rest = with_lag.where(~F.col("_first"))
-    return rest.unionByName(firsts).drop("_first", b)
+    w = (Window.partitionBy(*group, b).orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    inside = rows.withColumn("_in", F.last(value, ignorenulls=True).over(w))
+    block_last = inside.groupBy(*group, b).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_bl"))
+    wb = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_last.select(*group, b, F.last("_bl", ignorenulls=True).over(wb).alias("_carry"))
+    return (inside.join(carried, [*group, b], "left")
+            .withColumn(out, F.coalesce("_in", "_carry"))
+            .drop("_in", "_carry", b))
 
 
 def prefix_max_in_group(df: DataFrame, group: list[str], order: str, value: str,
@@ -53,7 +53,7 @@ def prefix_max_in_group(df: DataFrame, group: list[str], order: str, value: str,
     w = (Window.partitionBy(*group, b).orderBy(order)
          .rowsBetween(Window.unboundedPreceding, -1))
     inside = rows.withColumn("_in", F.max(value).over(w))
-    block_max = rows.groupBy(*group, b).agg(F.max(value).alias("_bmax"))
+    block_max = inside.groupBy(*group, b).agg(F.max(value).alias("_bmax"))
     wb = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     before = block_max.select(*group, b, F.max("_bmax").over(wb).alias("_before"))
     return (inside.join(before, [*group, b], "left")

@@ -5,7 +5,7 @@ sequence; every word pairs with the next.  Pairs inside a line come from
 zipping the word array with itself shifted by one, with no shuffle.  Only
 the pairs that cross a line break need order across lines: each line with
 words contributes its first and last word, and the last word of the nearest
-earlier line with words is found by ``previous_in_group``, which keeps a
+earlier line with words is found by ``previous_nonnull_in_group``, which keeps a
 huge document spread over many tasks.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import cleaned_text, empty_word_rule, word_runs
-from quarry.operators.ordered import previous_in_group
+from quarry.operators.ordered import previous_nonnull_in_group
 
 
 def clean_word_sequences(lines: DataFrame, doc: str = "file_path", keep_empty: bool = True) -> DataFrame:
@@ -32,18 +32,20 @@ def clean_word_sequences(lines: DataFrame, doc: str = "file_path", keep_empty: b
 
 
 def adjacent_pairs(sequences: DataFrame, doc: str = "file_path") -> DataFrame:
-    """``doc, first, second``: one row per adjacent word pair occurrence."""
+    """``doc, first, second``: one row per adjacent word pair occurrence.
+
+    Both branches read ``sequences`` without a filter of their own, so the
+    plans below them are identical and Spark reuses one shuffle for both.
+    """
     n = F.size("words")
-    inline = (sequences.where(n >= 2)
-              .select(doc, F.inline(F.zip_with(
-                  F.slice("words", 1, n - 1), F.slice("words", 2, n - 1),
-                  lambda a, b: F.struct(a.alias("first"), b.alias("second"))))))
-    ends = sequences.where(n >= 1).select(
-        doc, "line_no",
-        F.col("words")[0].alias("head"),
-        F.element_at("words", -1).alias("tail"))
-    crossing = (previous_in_group(ends, [doc], "line_no", ["tail"])
-                .where(F.col("prev_tail").isNotNull())
+    width = F.greatest(n - 1, F.lit(0))
+    inline = sequences.select(doc, F.inline(F.zip_with(
+        F.slice("words", 1, width), F.slice("words", 2, width),
+        lambda a, b: F.struct(a.alias("first"), b.alias("second")))))
+    ends = sequences.select(doc, "line_no", F.get("words", 0).alias("head"),
+                            F.get("words", n - 1).alias("tail"))
+    crossing = (previous_nonnull_in_group(ends, [doc], "line_no", "tail", "prev_tail")
+                .where(F.col("head").isNotNull() & F.col("prev_tail").isNotNull())
                 .select(doc, F.col("prev_tail").alias("first"), F.col("head").alias("second")))
     return inline.unionByName(crossing)
 

@@ -3,7 +3,7 @@
 import os
 import random
 
-from quarry.operators.ordered import global_positions, prefix_max_in_group, previous_in_group
+from quarry.operators.ordered import global_positions, prefix_max_in_group, previous_nonnull_in_group
 from quarry.sources import files
 
 
@@ -16,16 +16,18 @@ def _rows(n_groups=3, n=200, seed=5):
     return rows
 
 
-def test_previous_in_group_matches_sorted_lag(spark):
-    rows = _rows()
+def test_previous_nonnull_matches_brute_force(spark):
+    rows = [(g, o, None if v % 4 == 0 else v) for g, o, v in _rows()]
     df = spark.createDataFrame(rows, "g string, o bigint, v bigint")
     for block in (1, 3, 64, 1 << 16):
-        got = {(r.g, r.o): r.prev_v for r in previous_in_group(df, ["g"], "o", ["v"], block=block).collect()}
+        got = {(r.g, r.o): r.p for r in previous_nonnull_in_group(df, ["g"], "o", "v", "p", block=block).collect()}
         want = {}
         for g in {r[0] for r in rows}:
-            seq = sorted((o, v) for gg, o, v in rows if gg == g)
-            for i, (o, _) in enumerate(seq):
-                want[(g, o)] = seq[i - 1][1] if i else None
+            last = None
+            for o, v in sorted((o, v) for gg, o, v in rows if gg == g):
+                want[(g, o)] = last
+                if v is not None:
+                    last = v
         assert got == want, block
 
 
