@@ -20,18 +20,20 @@ STRICT_LOG_PATTERN = r'\A(\S+) \S+ \S+ \[([\w:/]+\s[+-]\d{4})\] "(.+?)" (\d{3})
 LENIENT_LOG_PATTERN = (r'\A(\S+) (\S+) (\S+) \[([\w:/]+\s[+-]\d{4})\] "(.*?)" (\d{3}) (\d+|-)'
                        r'(?: "([^"]*)" "([^"]*)")?[ \r]*\z')
 
-# The lenient grammar with its optional referrer/agent suffix captured as a
-# whole (group 8), so that an absent suffix and empty quoted fields differ;
-# it accepts exactly the same lines.
+# The lenient grammar with the leading space of its optional referrer/agent
+# suffix captured (group 8), so that an absent suffix and empty quoted fields
+# differ; it accepts exactly the same lines.
 LENIENT_CAPTURE_PATTERN = (r'\A(\S+) (\S+) (\S+) \[([\w:/]+\s[+-]\d{4})\] "(.*?)" (\d{3}) (\d+|-)'
-                           r'( "([^"]*)" "([^"]*)")?[ \r]*\z')
+                           r'(?:( )"([^"]*)" "([^"]*)")?[ \r]*\z')
 
 # Timestamp layout of the log: day/English month abbreviation/year:time offset.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
-# A line break never occurs inside a matched group (``.``, ``\S``, ``\d`` and
-# ``\w`` all exclude it), so it safely separates the groups of one match.
-_GROUP_SEP = "\n"
+# Separator of the groups of one match: a quote followed by a line break.
+# No group of either grammar can contain it: the unquoted fields and the
+# request never hold a line break, the timestamp and the quoted referrer and
+# agent fields never hold a quote.
+_GROUP_SEP = '"\n'
 
 
 def _col(c) -> Column:
@@ -47,11 +49,27 @@ def groups(line, pattern: str, n_groups: int) -> Column:
     """Array of the ``n_groups`` capture groups of one regex evaluation.
 
     Only meaningful for lines that match ``pattern``.  A single
-    ``regexp_replace`` rewrites the line into its groups joined by a line
-    break, which is cheaper than one ``regexp_extract`` per group.
+    ``regexp_replace`` rewrites the line into its groups joined by a
+    separator no group can contain, which is cheaper than one
+    ``regexp_extract`` per group.
+    """
+    return split_groups(rewrite(line, pattern, n_groups))
+
+
+def split_groups(rewritten) -> Column:
+    """Array of the groups of a line produced by ``rewrite``."""
+    return F.split(_col(rewritten), _GROUP_SEP, -1)
+
+
+def rewrite(line, pattern: str, n_groups: int) -> Column:
+    """The line rewritten into its groups when it matches ``pattern``, else unchanged.
+
+    A rewritten line contains the separator, which no line matching the
+    pattern can contain, so ``rewrite(line) != line`` holds exactly for
+    matching lines.
     """
     replacement = _GROUP_SEP.join(f"${i}" for i in range(1, n_groups + 1))
-    return F.split(F.regexp_replace(_col(line), pattern, replacement), _GROUP_SEP, -1)
+    return F.regexp_replace(_col(line), pattern, replacement)
 
 
 def parse_time(ts_raw) -> Column:

@@ -22,6 +22,8 @@ from quarry.functions.weblog import (
     parse_time,
     request_method,
     request_path,
+    rewrite,
+    split_groups,
     to_bigint,
     utc_day,
     utc_hour,
@@ -40,10 +42,15 @@ def parse_access_log(lines: DataFrame, keep=("log_file", "line_no")) -> DataFram
     """Typed records of the lines that match the strict grammar.
 
     ``ts`` is NULL when the date has the right shape but is impossible;
-    ``bytes`` is NULL beyond 64 bits.
+    ``bytes`` is NULL beyond 64 bits.  The grammar is evaluated once per
+    line: the rewritten line both tells whether the line matched and holds
+    its groups.  It is produced by a one-element ``explode`` so that the
+    validity filter above it cannot be pushed below it and re-run the regex.
     """
-    g = groups("line", STRICT_LOG_PATTERN, 5)
-    return (lines.where(matches("line", STRICT_LOG_PATTERN))
+    rewritten = (lines.where(F.col("line").isNotNull())
+                 .select(*keep, "line", F.explode(F.array(rewrite("line", STRICT_LOG_PATTERN, 5))).alias("_r")))
+    g = split_groups("_r")
+    return (rewritten.where(F.col("_r") != F.col("line"))
             .select(*keep, g.alias("_g"))
             .select(*keep,
                     F.col("_g")[0].alias("ip"),

@@ -120,3 +120,19 @@ def test_traffic_aggregates(spark, scratch):
     assert sum(v[0] for v in hourly.values()) == 3
     by_loc = {r.location: r.requests for r in weblog.traffic_by_location(spark, d).collect()}
     assert by_loc == {"campus": 2, None: 2}
+
+
+def test_groups_survive_line_breaks_and_quotes(spark, scratch):
+    # Made-up lines: a line break as the timestamp's whitespace, a quote in
+    # the client field, and a line break inside a quoted referrer.
+    lines = ['10.0.0.9 - - [02/Jul/1995:10:00:00\n+0000] "GET /x HTTP/1.0" 200 3',
+             'a"b - - [02/Jul/1995:10:00:00 +0000] "GET /"q" HTTP/1.0" 200 4',
+             '10.0.0.8 - - [02/Jul/1995:10:00:00 +0000] "GET /y HTTP/1.0" 200 5 "\nref" "ag"']
+    d = _log_table(spark, scratch, lines)
+    recs = {r.line_no: r for r in weblog.parsed_access_log(spark, d).collect()}
+    assert sorted(recs) == [1, 2]
+    assert recs[1].ts_raw == "02/Jul/1995:10:00:00\n+0000" and recs[1].bytes == 3
+    assert (recs[2].ip, recs[2].request, recs[2].bytes) == ('a"b', 'GET /"q" HTTP/1.0', 4)
+    lenient = {r.line_no: r for r in weblog.lenient_access_log_parse(spark, d).collect()}
+    assert (lenient[3].referrer, lenient[3].agent, lenient[3].bytes) == ("\nref", "ag", 5)
+    assert lenient[2].request == 'GET /"q" HTTP/1.0'
