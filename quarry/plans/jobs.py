@@ -1,19 +1,19 @@
 """Path-to-path batch jobs: read the input tables, compute, write text output.
 
 Each job returns what it would report when it finishes (line counters,
-output location) as a plain dict.  Counters are collected with
-``DataFrame.observe`` on the same pass that writes the output, so they cost
-no extra scan.  Every writer refuses an output path that overlaps an input
-and replaces the output folder with Spark's overwrite mode.
+output location) as a plain dict.  Counters are computed by an aggregate of
+their own after the write, not with ``DataFrame.observe``: observed metrics
+are accumulators, and a shuffle stage that is re-run after a lost executor
+would add its updates again.  Every writer refuses an output path that
+overlaps an input and replaces the output folder with Spark's overwrite
+mode.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.edges import edge_fields, is_edge
-from quarry.functions.weblog import STRICT_LOG_PATTERN, matches
 from quarry.operators import edges as ed
 from quarry.operators import weblog as wl
 from quarry.plans import citations, corpus, weblog
@@ -45,17 +45,18 @@ def inverted_index_job(spark: SparkSession, tables_dir: str, output: str) -> dic
     return {"output": output}
 
 
+def _counters(df) -> dict:
+    row = df.first()
+    return {k: row[k] for k in row.asDict()}
+
+
 def citation_adjacency_job(spark: SparkSession, tables_dir: str, output: str,
                            shards: int = CITATION_SHARDS) -> dict:
     """``src<TAB>d1,d2,...`` lines in ``shards`` key-disjoint files sorted by src."""
-    obs = Observation("citation_lines")
-    ok = is_edge(edge_fields("line"))
-    lines = citations.lines(spark, tables_dir).observe(
-        obs, F.count(F.lit(1)).alias("total"), F.count_if(ok).alias("valid"),
-        F.count_if(~ok).alias("bad"))
+    lines = citations.lines(spark, tables_dir)
     adjacency = ed.adjacency_list(ed.parse_edges(lines))
     sinks.write_sharded(adjacency, "src", F.array_join("dsts", ","), output, shards)
-    return {"output": output, **obs.get}
+    return {"output": output, **_counters(ed.edge_line_counts(lines))}
 
 
 def log_bytes_per_client_job(spark: SparkSession, tables_dir: str, output: str,
@@ -66,14 +67,11 @@ def log_bytes_per_client_job(spark: SparkSession, tables_dir: str, output: str,
     client first and only the (small) per-client rows are sharded, so a
     popular address prefix does not skew the aggregation.
     """
-    obs = Observation("access_log_lines")
-    ok = matches("line", STRICT_LOG_PATTERN)
-    lines = weblog.lines(spark, tables_dir).observe(
-        obs, F.count(F.lit(1)).alias("total"), F.count_if(ok).alias("valid"),
-        F.count_if(~ok).alias("bad"))
-    totals = wl.with_prefix_shard(wl.bytes_per_client(wl.parse_access_log(lines)), shards)
+    totals = wl.with_prefix_shard(wl.bytes_per_client(wl.parse_access_log(weblog.lines(spark, tables_dir))),
+                                  shards)
     sinks.write_by_shard(totals, "ip", "total_bytes", "shard", output, shards)
-    return {"output": output, **obs.get}
+    counts = _counters(wl.log_line_counts(weblog.raw_lines(spark, tables_dir)))
+    return {"output": output, **counts}
 
 
 def client_totals_sequence_file_job(spark: SparkSession, tables_dir: str, output: str) -> dict:
@@ -121,6 +119,5 @@ def numeric_citation_edges_job(spark: SparkSession, tables_dir: str, output: str
     counts = ed.numeric_edge_counts(kept)
     sinks.guard_output(counts, output)
     counts.write.mode("overwrite").parquet(output)
-    obs = Observation("dropped")
-    sinks.write_lines(rejected.observe(obs, F.count(F.lit(1)).alias("dropped")), "line", dropped)
-    return {"output": output, "dropped_path": dropped, **obs.get}
+    sinks.write_lines(rejected, "line", dropped)
+    return {"output": output, "dropped_path": dropped, "dropped": rejected.count()}

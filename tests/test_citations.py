@@ -140,3 +140,14 @@ def test_hits_scores_are_normalised(spark):
     assert abs(sum(r.authority for r in rows) - 1) < 1e-9
     best = max(rows, key=lambda r: r.authority)
     assert best.vertex in {"b", "d"}
+
+
+def test_numeric_and_quarantine_jobs(spark, scratch):
+    d = _edges_table(spark, scratch, ["1,2", " 3 , 4", "x,5", "6,"], repeat=False)
+    out, dropped = os.path.join(scratch, "typed"), os.path.join(scratch, "dropped")
+    report = jobs.numeric_citation_edges_job(spark, d, out, dropped)
+    assert report["dropped"] == 2
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(1, 2, 1), (3, 4, 1)]
+    q = os.path.join(scratch, "quarantine")
+    jobs.citation_rejected_lines_job(spark, d, q)
+    assert sorted(sum(part_files(q).values(), [])) == ["6,"]

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from tables import lines_of, part_files, write_table
+from tables import read_text_parts as read_lines
 
 from quarry.functions.hashing import java_hash_shard
 from quarry.plans import jobs, weblog
@@ -136,3 +137,17 @@ def test_groups_survive_line_breaks_and_quotes(spark, scratch):
     lenient = {r.line_no: r for r in weblog.lenient_access_log_parse(spark, d).collect()}
     assert (lenient[3].referrer, lenient[3].agent, lenient[3].bytes) == ("\nref", "ag", 5)
     assert lenient[2].request == 'GET /"q" HTTP/1.0'
+
+
+def test_quarantine_and_typed_table_jobs(spark, scratch):
+    d = _log_table(spark, scratch)
+    q = os.path.join(scratch, "quarantine")
+    jobs.log_rejected_lines_job(spark, d, q)
+    assert sorted(read_lines(q)) == sorted([LOG[3], LOG[4], LOG[5]])
+    typed, still_bad = os.path.join(scratch, "typed"), os.path.join(scratch, "still-bad")
+    jobs.lenient_access_log_job(spark, d, typed, still_bad)
+    assert spark.read.parquet(typed).count() == 6
+    assert read_lines(still_bad) == ["junk"]
+    parsed = os.path.join(scratch, "parsed")
+    jobs.parsed_access_log_job(spark, d, parsed)
+    assert spark.read.parquet(parsed).where("ts IS NULL").count() == 1
