@@ -31,7 +31,10 @@ def clean_word_sequences(lines: DataFrame, doc: str = "file_path", keep_empty: b
     return runs.select(doc, "line_no", empty_word_rule("_clean", "_runs").alias("words"))
 
 
-def adjacent_pairs(sequences: DataFrame, doc: str = "file_path") -> DataFrame:
+LINE_BLOCK = 1 << 16
+
+
+def adjacent_pairs(sequences: DataFrame, doc: str = "file_path", block: int = LINE_BLOCK) -> DataFrame:
     """``doc, first, second``: one row per adjacent word pair occurrence.
 
     Both branches read ``sequences`` without a filter of their own, so the
@@ -44,15 +47,19 @@ def adjacent_pairs(sequences: DataFrame, doc: str = "file_path") -> DataFrame:
         lambda a, b: F.struct(a.alias("first"), b.alias("second")))))
     ends = sequences.select(doc, "line_no", F.get("words", 0).alias("head"),
                             F.get("words", n - 1).alias("tail"))
-    crossing = (previous_nonnull_in_group(ends, [doc], "line_no", "tail", "prev_tail")
+    crossing = (previous_nonnull_in_group(ends, [doc], "line_no", "tail", "prev_tail", block)
                 .where(F.col("head").isNotNull() & F.col("prev_tail").isNotNull())
                 .select(doc, F.col("prev_tail").alias("first"), F.col("head").alias("second")))
     return inline.unionByName(crossing)
 
 
-def pair_count(sequences: DataFrame, doc: str = "file_path") -> DataFrame:
-    """``first, second, n``: occurrences of each ordered adjacent pair."""
-    return (adjacent_pairs(sequences, doc)
+def pair_count(sequences: DataFrame, doc: str = "file_path", block: int = LINE_BLOCK) -> DataFrame:
+    """``first, second, n``: occurrences of each ordered adjacent pair.
+
+    ``block`` is the number of line numbers scanned together when pairing
+    across line breaks; it changes the work split, never the result.
+    """
+    return (adjacent_pairs(sequences, doc, block)
             .groupBy("first", "second").agg(F.count("*").alias("n")))
 
 
