@@ -229,6 +229,20 @@ def client_activity_span(records: DataFrame) -> DataFrame:
         F.count("*").alias("requests"), F.count_distinct(utc_day("ts")).alias("active_days")))
 
 
+def sort_log(records: DataFrame, chronological: bool = False, partitions: int | None = None) -> DataFrame:
+    """Records ordered by client, then timestamp text (or true time), then position.
+
+    A range shuffle over the whole order key keeps the order across
+    partitions and splits a very busy client over several of them; rows are
+    then sorted inside each partition.  Writing the result keeps the order in
+    part-file name order.
+    """
+    second = F.col("ts").asc_nulls_last() if chronological else F.col("ts_raw")
+    order = [F.col("ip"), second, F.col("log_file"), F.col("line_no")]
+    n = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartitionByRange(n, *order).sortWithinPartitions(*order)
+
+
 SESSION_GAP_SECONDS = 1800
 
 

@@ -151,3 +151,13 @@ def test_quarantine_and_typed_table_jobs(spark, scratch):
     parsed = os.path.join(scratch, "parsed")
     jobs.parsed_access_log_job(spark, d, parsed)
     assert spark.read.parquet(parsed).where("ts IS NULL").count() == 1
+
+
+def test_sort_log_keeps_total_order_across_partitions(spark, scratch):
+    d = _log_table(spark, scratch)
+    from quarry.operators import weblog as wl
+    recs = weblog.records(spark, d)
+    by_text = [(r.ip, r.ts_raw) for r in wl.sort_log(recs, partitions=3).collect()]
+    assert by_text == sorted(by_text)
+    by_time = [r.line_no for r in wl.sort_log(recs, chronological=True, partitions=3).collect()]
+    assert by_time == [1, 2, 3, 7]
