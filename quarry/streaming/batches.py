@@ -49,17 +49,22 @@ class BatchLog:
 
 def run_deduplicated(spark: SparkSession, source: str, schema: StructType | str, key: list[str],
                      checkpoint: str, handle: Callable[[DataFrame, int], None],
-                     max_files_per_trigger: int | None = None) -> None:
+                     max_files_per_trigger: int | None = None,
+                     prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Process every file now in ``source`` and stop (``availableNow``).
 
-    ``handle(batch, batch_id)`` receives each micro-batch of lines not seen
-    before.  Running again later resumes from ``checkpoint`` with the files
-    that arrived since.
+    ``handle(batch, batch_id)`` receives each micro-batch of rows whose
+    ``key`` was not seen before; ``prepare`` (optional) maps the line rows to
+    the rows that are de-duplicated.  Running again later resumes from
+    ``checkpoint`` with the files that arrived since.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fresh = reader.parquet(source).dropDuplicates(key)
+    rows = reader.parquet(source)
+    if prepare is not None:
+        rows = prepare(rows)
+    fresh = rows.dropDuplicates(key)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

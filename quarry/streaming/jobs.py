@@ -84,7 +84,12 @@ def client_bytes(spark: SparkSession, work: str) -> DataFrame:
 # --- hourly traffic --------------------------------------------------------------
 
 _HOURLY = "hour timestamp, requests bigint, bytes bigint, errors bigint"
-_HOUR_CLIENTS = "hour timestamp, ip string"
+_HOUR_CLIENTS = "hour timestamp, new_clients bigint"
+
+
+def _hour_and_client(lines: DataFrame) -> DataFrame:
+    recs = wl.parse_access_log(lines).where(F.col("ts").isNotNull())
+    return recs.select(utc_hour("ts").alias("hour"), "ip")
 
 
 def hourly_traffic_stream(spark: SparkSession, source: str, work: str,
@@ -92,12 +97,14 @@ def hourly_traffic_stream(spark: SparkSession, source: str, work: str,
     """Hourly requests, bytes, errors and distinct clients; malformed lines quarantined.
 
     No watermark is used, so a line however late still counts in its own
-    hour.  Distinct clients per hour are kept as a log of (hour, client)
-    pairs first seen in each batch: a batch only adds pairs missing from
-    earlier batches, so a replayed batch rebuilds the same partition.
+    hour.  Two queries read the stream: one over de-duplicated lines keeps
+    the request, byte and error deltas, counters and quarantine; the other
+    de-duplicates (hour, client) pairs in its state (a re-delivered line
+    gives the same pair, so it needs no line key) and records how many new
+    pairs each batch brought, so no batch rereads the pairs seen before.
     """
     hourly = BatchLog(spark, f"{work}/hourly_deltas", _HOURLY)
-    pairs = BatchLog(spark, f"{work}/hour_clients", _HOUR_CLIENTS)
+    new_pairs = BatchLog(spark, f"{work}/hour_clients", _HOUR_CLIENTS)
     counters = BatchLog(spark, f"{work}/counters", COUNTERS)
     quarantine = BatchLog(spark, f"{work}/quarantine", ACCESS_LOG_SCHEMA)
 
@@ -110,11 +117,14 @@ def hourly_traffic_stream(spark: SparkSession, source: str, work: str,
         hourly.write(recs.groupBy("hour").agg(
             F.count("*").alias("requests"), F.sum("bytes").alias("bytes"),
             F.count_if(F.col("status").between(500, 599)).alias("errors")), batch_id)
-        seen = pairs.read(before=batch_id).select("hour", "ip")
-        pairs.write(recs.select("hour", "ip").distinct().join(seen, ["hour", "ip"], "left_anti"), batch_id)
+
+    def handle_pairs(batch: DataFrame, batch_id: int) -> None:
+        new_pairs.write(batch.groupBy("hour").agg(F.count("*").alias("new_clients")), batch_id)
 
     run_deduplicated(spark, source, ACCESS_LOG_SCHEMA, ["log_file", "line_no"], f"{work}/checkpoint",
                      handle, max_files_per_trigger)
+    run_deduplicated(spark, source, ACCESS_LOG_SCHEMA, ["hour", "ip"], f"{work}/checkpoint-clients",
+                     handle_pairs, max_files_per_trigger, prepare=_hour_and_client)
     return hourly_traffic(spark, work)
 
 
@@ -123,7 +133,7 @@ def hourly_traffic(spark: SparkSession, work: str) -> DataFrame:
         F.sum("requests").cast("bigint").alias("requests"), F.sum("bytes").alias("bytes"),
         F.sum("errors").cast("bigint").alias("errors"))
     clients = (BatchLog(spark, f"{work}/hour_clients", _HOUR_CLIENTS).read()
-               .groupBy("hour").agg(F.count("*").alias("clients")))
+               .groupBy("hour").agg(F.sum("new_clients").alias("clients")))
     return sums.join(clients, "hour", "left").select(
         "hour", "requests", "bytes", "errors", F.coalesce("clients", F.lit(0)).cast("bigint").alias("clients"))
 
