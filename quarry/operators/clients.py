@@ -2,18 +2,17 @@
 
 Client features are plain aggregates over a client's records, computed in
 one ``groupBy`` (map-side partial aggregation, so the busiest client is summed
-in parallel).  The bot model is a Spark MLlib Naive Bayes over single lines
-whose per-line evidence is summed per client; clusters are MLlib k-means over
-the per-client feature table, which has one small row per client.
+in parallel).  The bot model is a Bernoulli Naive Bayes over single lines,
+trained and applied from per-client line and feature counts; clusters are
+MLlib k-means over the per-client feature table.  Both work on one small row
+per client.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,36 +124,59 @@ def line_features(lines: DataFrame) -> DataFrame:
                                 for n, c in zip(LINE_FEATURES, flags)])
 
 
-def train_bot_model(train_lines: DataFrame, label: str = "label", smoothing: float = 1.0) -> PipelineModel:
-    """Bernoulli Naive Bayes over single log lines, labelled with their client's label.
+def client_line_counts(line_flags: DataFrame) -> DataFrame:
+    """Per client: ``_n`` lines and, per entry of ``LINE_FEATURES``, the lines showing it.
 
-    Bots are a minority, so both classes get half of the total weight,
-    which makes the class priors equal.
+    This is all a Bernoulli Naive Bayes model needs from a client, so the
+    model trains and scores on one small row per client, built by a
+    map-side partial aggregate over the lines.
     """
-    counts = train_lines.groupBy(label).count()
-    total = counts.agg(F.sum("count")).scalar()
-    weighted = train_lines.join(counts, label).withColumn("_w", total / (2.0 * F.col("count")))
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=LINE_FEATURES, outputCol="_features"),
-        NaiveBayes(featuresCol="_features", labelCol=label, weightCol="_w", modelType="bernoulli",
-                   smoothing=smoothing, rawPredictionCol="_raw", probabilityCol="_prob",
-                   predictionCol="_pred"),
-    ])
-    return pipeline.fit(weighted)
+    return line_flags.groupBy("ip").agg(
+        F.count("*").alias("_n"), *[F.sum(f).alias(f) for f in LINE_FEATURES])
+
+
+def train_bot_model(train_clients: DataFrame, label: str = "label", smoothing: float = 1.0) -> DataFrame:
+    """Bernoulli Naive Bayes over single lines, each labelled with its client's label.
+
+    ``train_clients`` holds ``client_line_counts`` rows with a ``label``.  For
+    each class the chance of each feature on a line is its smoothed share of
+    the class's lines.  The classes get equal priors (bots are a minority
+    and must not be outvoted).  The model is a table with one row per
+    feature: ``feature``, ``present`` and ``absent``, the log-likelihood
+    ratios (bot against human) of a line showing or not showing it.
+    """
+    def per_class(c, value):
+        return F.sum(F.when(F.col(label) == value, F.col(c)).otherwise(0))
+
+    sums = train_clients.agg(
+        per_class("_n", 1.0).alias("_n_bot"), per_class("_n", 0.0).alias("_n_human"),
+        *[per_class(f, 1.0).alias(f"{f}_bot") for f in LINE_FEATURES],
+        *[per_class(f, 0.0).alias(f"{f}_human") for f in LINE_FEATURES])
+
+    def share(f, side):
+        return (F.col(f"{f}_{side}") + smoothing) / (F.col(f"_n_{side}") + 2 * smoothing)
+
+    rows = [F.struct(F.lit(f).alias("feature"),
+                     F.log(share(f, "bot") / share(f, "human")).alias("present"),
+                     F.log((1 - share(f, "bot")) / (1 - share(f, "human"))).alias("absent"))
+            for f in LINE_FEATURES]
+    return sums.select(F.explode(F.array(*rows)).alias("m")).select("m.*")
 
 
-def score_clients(model: PipelineModel, lines: DataFrame) -> DataFrame:
-    """``ip, score``: probability that a client is automated given all its lines.
+def score_clients(model: DataFrame, clients: DataFrame) -> DataFrame:
+    """``ip, _n, score``: probability that a client is automated given all its lines.
 
-    Each line contributes its log-likelihood ratio (bot against human); with
-    equal priors a client's log-odds is the sum over its lines, so evidence
-    accumulates with the number of lines.  The sum is aggregated per client
-    with a map-side partial sum.
+    Lines are independent given the class, so with equal priors a client's
+    log-odds is the sum over its lines of each line's log-likelihood ratio:
+    for every feature, the lines showing it times ``present`` plus the
+    others times ``absent``.  The model has one row per feature; its few
+    numbers become literals of the scoring expression.
     """
-    raw = model.transform(lines).select(
-        "ip", (vector_to_array("_raw")[1] - vector_to_array("_raw")[0]).alias("_lr"))
-    logit = F.greatest(F.least(F.sum("_lr"), F.lit(700.0)), F.lit(-700.0))
-    return raw.groupBy("ip").agg((1.0 / (1.0 + F.exp(-logit))).alias("score"))
+    weights = {r.feature: (r.present, r.absent) for r in model.collect()}
+    logit = sum((F.col(f) * weights[f][0] + (F.col("_n") - F.col(f)) * weights[f][1] for f in LINE_FEATURES),
+                F.lit(0.0))
+    clipped = F.greatest(F.least(logit, F.lit(700.0)), F.lit(-700.0))
+    return clients.select("ip", "_n", (1.0 / (1.0 + F.exp(-clipped))).alias("score"))
 
 
 def balanced_accuracy(scored: DataFrame, label: str = "label") -> float | None:

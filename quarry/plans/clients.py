@@ -31,28 +31,30 @@ def bot_client_classifier(spark: SparkSession, tables_dir: str, model_dir: str |
 
     The model learns from the lines of labeled clients outside the hold-out
     set (all their log lines, combined-format ones included, so user agents
-    count) and is saved to ``<model_dir>/model``.  A one-row report with the
-    balanced accuracy on hold-out clients with at least ten valid lines goes
-    to ``<model_dir>/report``.  Without ``model_dir`` both go to a new folder
-    below the checkpoint folder.
+    count) and is saved as a Parquet table to ``<model_dir>/model``.  A
+    one-row report with the balanced accuracy on hold-out clients with at
+    least ten valid lines goes to ``<model_dir>/report``.  Without
+    ``model_dir`` both go to a new folder below the checkpoint folder.
     """
     model_dir = model_dir or f"{checkpoint_dir(spark).rstrip('/')}/quarry-models/bot-classifier-{uuid.uuid4().hex}"
-    stage = Stage(spark, "client-lines")
+    stage = Stage(spark, "client-counts")
     lines = weblog.lines(spark, tables_dir)
-    features = stage.write(cl.line_features(wl.lenient_parse(lines)))
-    clients = stage.write(wl.parse_access_log(lines).groupBy("ip").agg(F.count("*").alias("_n")))
+    counts = stage.write(cl.client_line_counts(cl.line_features(wl.lenient_parse(lines))))
+    valid = wl.parse_access_log(lines).groupBy("ip").agg(F.count("*").alias("_valid"))
+    clients = stage.write(counts.join(valid, "ip"))
     labels = tables.client_labels(spark, tables_dir).select(
         F.col("client").alias("ip"), F.col("is_bot").cast("double").alias("label"),
         (F.second("labeled_at") < HOLDOUT_BELOW_SECOND).alias("_holdout"))
-    train = features.join(labels.where(~F.col("_holdout")), "ip")
+    train = counts.join(labels.where(~F.col("_holdout")), "ip")
     model = cl.train_bot_model(train)
-    model.write().overwrite().save(f"{model_dir}/model")
+    model.write.mode("overwrite").parquet(f"{model_dir}/model")
+    model = spark.read.parquet(f"{model_dir}/model")
 
-    scored = clients.join(cl.score_clients(model, features), "ip")
-    holdout = (scored.where(F.col("_n") >= MIN_HOLDOUT_LINES)
+    scored = cl.score_clients(model, clients).join(clients.select("ip", "_valid"), "ip")
+    holdout = (scored.where(F.col("_valid") >= MIN_HOLDOUT_LINES)
                .join(labels.where(F.col("_holdout")), "ip"))
     report = spark.createDataFrame(
-        [(cl.balanced_accuracy(holdout), holdout.count(), train.select("ip").distinct().count())],
+        [(cl.balanced_accuracy(holdout), holdout.count(), train.count())],
         "holdout_balanced_accuracy double, holdout_clients bigint, training_clients bigint")
     report.coalesce(1).write.mode("overwrite").json(f"{model_dir}/report")
     return scored.select("ip", "score", (F.col("score") >= 0.5).alias("is_bot"))
