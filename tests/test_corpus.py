@@ -123,3 +123,12 @@ def test_line_stats_and_lengths(spark, scratch):
               .transform(lambda df: df).select(F.explode(tokens("line")).alias("word"))
               .groupBy(F.lower("word").alias("word")).count().withColumnRenamed("count", "n").collect()}
     assert folded == {"car": 3}
+
+
+def test_command_line_runner(spark, scratch, capsys):
+    from quarry.plans import run
+    d = _corpus(spark, scratch, {"/c/a.txt": ["b a", "a"]})
+    out = os.path.join(scratch, "cli-out")
+    run.main(["word-count", d, out])
+    assert read_text_parts(out) == ["a\t2", "b\t1"]
+    assert '"output"' in capsys.readouterr().out
