@@ -3,7 +3,6 @@
 import hashlib
 import os
 
-from pyspark.sql import functions as F
 from tables import lines_of, read_text_parts, write_table
 
 from quarry.functions.text import clean_words, tokens
@@ -119,10 +118,12 @@ def test_line_stats_and_lengths(spark, scratch):
     assert (r.lines, r.blank_lines, r.tokens, r.chars, r.max_line_chars) == (4, 2, 3, 15, 12)
     hist = {x.length: x.n for x in corpus.token_length_histogram(spark, d).collect()}
     assert hist == {5: 2, 1: 1}
-    folded = {x.word: x.n for x in spark.createDataFrame([("Car CAR car",)], "line string")
-              .transform(lambda df: df).select(F.explode(tokens("line")).alias("word"))
-              .groupBy(F.lower("word").alias("word")).count().withColumnRenamed("count", "n").collect()}
-    assert folded == {"car": 3}
+
+
+def test_case_folded_counts(spark, scratch):
+    d = _corpus(spark, scratch, {"/a/f": ["Car CAR car", "İx ΟΔΟΣ"]})
+    folded = {x.word: x.n for x in corpus.case_folded_word_count(spark, d).collect()}
+    assert folded == {"car": 3, "i\u0307x": 1, "οδος": 1}
 
 
 def test_command_line_runner(spark, scratch, capsys):
