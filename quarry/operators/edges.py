@@ -32,6 +32,13 @@ def edge_line_counts(lines: DataFrame) -> DataFrame:
             .select("total", "valid", (F.col("total") - F.col("valid")).alias("bad")))
 
 
+def edge_line_counts_per_file(lines: DataFrame) -> DataFrame:
+    """Per source file: total, valid and bad lines."""
+    ok = is_edge(edge_fields("line"))
+    return (lines.groupBy("source_file").agg(F.count("*").alias("total"), F.count_if(ok).alias("valid"))
+            .select("source_file", "total", "valid", (F.col("total") - F.col("valid")).alias("bad")))
+
+
 def rejected_edge_lines(lines: DataFrame) -> DataFrame:
     """Bad lines with their non-empty field count."""
     f = with_fields(lines)

@@ -63,6 +63,12 @@ def pair_count(sequences: DataFrame, doc: str = "file_path", block: int = LINE_B
             .groupBy("first", "second").agg(F.count("*").alias("n")))
 
 
+def pair_count_per_document(sequences: DataFrame, doc: str = "file_path", block: int = LINE_BLOCK) -> DataFrame:
+    """``<doc>, first, second, n``: pair occurrences within each document."""
+    return (adjacent_pairs(sequences, doc, block)
+            .groupBy(doc, "first", "second").agg(F.count("*").alias("n")))
+
+
 def bigram_conditional_probability(counts: DataFrame) -> DataFrame:
     """Add ``p``: a pair's share of all pairs with the same first word.
 

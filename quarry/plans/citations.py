@@ -52,6 +52,16 @@ SELECT count(*)::BIGINT AS total, count(*) FILTER (WHERE len(fields) = 2)::BIGIN
   count(*) FILTER (WHERE len(fields) <> 2)::BIGINT AS bad FROM f"""
 
 
+def citation_line_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total, valid and bad lines per source file, to locate dirty edge files."""
+    return ed.edge_line_counts_per_file(lines(spark, tables_dir))
+
+
+CITATION_LINE_COUNTS_PER_FILE_SQL = _SQL_EDGES + """
+SELECT source_file, count(*)::BIGINT AS total, count(*) FILTER (WHERE len(fields) = 2)::BIGINT AS valid,
+  count(*) FILTER (WHERE len(fields) <> 2)::BIGINT AS bad FROM f GROUP BY source_file"""
+
+
 def citation_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that are not a two-field edge, with their field count."""
     return ed.rejected_edge_lines(lines(spark, tables_dir))

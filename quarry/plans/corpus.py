@@ -213,6 +213,18 @@ def pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 PAIR_COUNT_SQL = _SQL_PAIRS + "SELECT * FROM counts"
 
 
+def pair_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjacent cleaned-word pair counts per full file path: ``file_path, first, second, n``."""
+    return pr.pair_count_per_document(pr.clean_word_sequences(corpus(spark, tables_dir)))
+
+
+PAIR_COUNT_PER_FILE_SQL = _SQL_WORDS + """,
+pos AS (SELECT file_path, line_no, generate_subscripts(words, 1) AS i, unnest(words) AS word FROM seq),
+pairs AS (SELECT file_path, lag(word) OVER (PARTITION BY file_path ORDER BY line_no, i) AS first,
+  word AS second FROM pos)
+SELECT file_path, first, second, count(*)::BIGINT AS n FROM pairs WHERE first IS NOT NULL GROUP BY 1, 2, 3"""
+
+
 def pair_count_nonempty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair counts without the empty words of the splitting rule."""
     return pr.pair_count(pr.clean_word_sequences(corpus(spark, tables_dir), keep_empty=False))
