@@ -19,7 +19,7 @@ from quarry.operators.staging import Stage
 DAMPING = 0.85
 ROLLING = 3
 # Rounds run between two materialisations and convergence checks.
-CHECK_EVERY = 4
+CHECK_EVERY = 8
 
 
 def simple_pairs(edges: DataFrame) -> DataFrame:
