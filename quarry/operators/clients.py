@@ -183,8 +183,8 @@ def balanced_accuracy(scored: DataFrame, label: str = "label") -> float | None:
     """Mean of the recall on each class, with ``score >= 0.5`` meaning positive."""
     pred = F.col("score") >= 0.5
     row = scored.agg(
-        (F.count_if(pred & (F.col(label) == 1.0)) / F.count_if(F.col(label) == 1.0)).alias("tpr"),
-        (F.count_if(~pred & (F.col(label) == 0.0)) / F.count_if(F.col(label) == 0.0)).alias("tnr")).first()
+        F.try_divide(F.count_if(pred & (F.col(label) == 1.0)), F.count_if(F.col(label) == 1.0)).alias("tpr"),
+        F.try_divide(F.count_if(~pred & (F.col(label) == 0.0)), F.count_if(F.col(label) == 0.0)).alias("tnr")).first()
     if row.tpr is None or row.tnr is None:
         return None
     return (row.tpr + row.tnr) / 2

@@ -273,6 +273,7 @@ def client_sessions(records: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataF
 def hourly_anomalies(hourly: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Hours whose requests lie more than ``threshold`` population SDs from the mean."""
     stats = hourly.agg(F.avg("requests").alias("_mean"), F.stddev_pop("requests").alias("_sd"))
-    z = (F.col("requests") - stats.select("_mean").scalar()) / stats.select("_sd").scalar()
+    # try_divide gives NULL when every hour has the same volume (sd 0), so no hour is reported.
+    z = F.try_divide(F.col("requests") - stats.select("_mean").scalar(), stats.select("_sd").scalar())
     return (hourly.select("hour", "requests", z.alias("z"))
             .where(F.abs(F.col("z")) > threshold))

@@ -161,3 +161,9 @@ def test_sort_log_keeps_total_order_across_partitions(spark, scratch):
     assert by_text == sorted(by_text)
     by_time = [r.line_no for r in wl.sort_log(recs, chronological=True, partitions=3).collect()]
     assert by_time == [1, 2, 3, 7]
+
+
+def test_anomalies_with_equal_hours_report_nothing(spark, scratch):
+    lines = [f'1.2.3.4 - - [01/Mar/2026:{h:02d}:00:00 +0000] "GET / HTTP/1.1" 200 1' for h in (1, 2, 3)]
+    d = _log_table(spark, scratch, lines)
+    assert weblog.hourly_request_anomalies(spark, d).count() == 0
