@@ -203,6 +203,8 @@ def behaviour_clusters(features: DataFrame, k: int = 6, seed: int = 7) -> DataFr
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=50),
     ])
+    columns = ["ip", F.col("cluster").cast("int").alias("cluster"), *CLUSTER_FEATURES]
+    if features.limit(1).count() == 0:
+        return features.withColumn("cluster", F.lit(None).cast("int")).select(*columns)
     model = pipeline.fit(features)
-    return model.transform(features).select("ip", F.col("cluster").cast("int").alias("cluster"),
-                                            *CLUSTER_FEATURES)
+    return model.transform(features).select(*columns)
