@@ -270,6 +270,13 @@ def client_sessions(records: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataF
         .select("ip", "session_start", "session_end", "requests", "bytes"))
 
 
+def session_length_histogram(sessions: DataFrame) -> DataFrame:
+    """``minutes, sessions, requests``: sessions per whole minute of duration."""
+    minutes = F.floor((F.unix_seconds("session_end") - F.unix_seconds("session_start")) / 60).cast("bigint")
+    return (sessions.groupBy(minutes.alias("minutes"))
+            .agg(F.count("*").alias("sessions"), F.sum("requests").cast("bigint").alias("requests")))
+
+
 def hourly_anomalies(hourly: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Hours whose requests lie more than ``threshold`` population SDs from the mean."""
     stats = hourly.agg(F.avg("requests").alias("_mean"), F.stddev_pop("requests").alias("_sd"))

@@ -284,12 +284,15 @@ def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wl.client_sessions(records(spark, tables_dir))
 
 
-CLIENT_SESSIONS_SQL = _SQL_RECORDS + """,
+_SQL_SESSIONS = _SQL_RECORDS + """,
 o AS (SELECT ip, ts, bytes, CASE WHEN epoch(ts) - epoch(lag(ts) OVER w) <= 1800 THEN 0 ELSE 1 END AS s
       FROM records WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY ip ORDER BY ts)),
-g AS (SELECT *, sum(s) OVER (PARTITION BY ip ORDER BY ts, s DESC ROWS UNBOUNDED PRECEDING) AS sid FROM o)
-SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS requests,
-  sum(bytes)::BIGINT AS bytes FROM g GROUP BY ip, sid"""
+g AS (SELECT *, sum(s) OVER (PARTITION BY ip ORDER BY ts, s DESC ROWS UNBOUNDED PRECEDING) AS sid FROM o),
+sessions AS (SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS requests,
+  sum(bytes)::BIGINT AS bytes FROM g GROUP BY ip, sid)
+"""
+
+CLIENT_SESSIONS_SQL = _SQL_SESSIONS + "SELECT * FROM sessions"
 
 
 def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,3 +416,13 @@ SELECT log_file, count(*)::BIGINT AS total,
   count(*) FILTER (WHERE regexp_matches(line, '{_STRICT_RE2}'))::BIGINT AS valid,
   count(*) FILTER (WHERE NOT regexp_matches(line, '{_STRICT_RE2}'))::BIGINT AS bad,
   sum(c - 1)::BIGINT AS repeats FROM k GROUP BY log_file"""
+
+
+def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sessions (and requests) last each whole number of minutes."""
+    return wl.session_length_histogram(wl.client_sessions(records(spark, tables_dir)))
+
+
+SESSION_LENGTH_HISTOGRAM_SQL = _SQL_SESSIONS + """
+SELECT floor((epoch(session_end) - epoch(session_start)) / 60)::BIGINT AS minutes, count(*)::BIGINT AS sessions,
+  sum(requests)::BIGINT AS requests FROM sessions GROUP BY 1"""
