@@ -5,8 +5,7 @@ by an aggregate, so each round is one or two shuffles.  Each round's table is
 written below the session's checkpoint folder and read back
 (``quarry.operators.staging``), which keeps plans short, keeps size
 estimates honest, and lets a lost executor be recovered from the last round
-rather than from the input.  Rounds that later rounds no longer read are
-removed as the job goes.
+rather than from the input.
 """
 
 from __future__ import annotations
@@ -109,36 +108,39 @@ def hits(edges: DataFrame, iterations: int = 100, tol: float = 1e-12) -> DataFra
     return checked.select("vertex", "hub", "authority")
 
 
-def weak_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
-    """``vertex, component, size``; ``component`` is the smallest vertex (by bytes).
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``vertex, label`` for every end of an edge ``src, dst``; ``label`` is the
+    smallest vertex that an undirected path reaches.
 
-    Labels start as the vertex itself.  Each round every vertex takes the
-    smallest label among itself and its neighbours, then jumps to its label's
-    label.  Labels only decrease and always name a vertex of the same
-    component, and at the fixed point they agree across every edge, so each
-    component ends labelled by its smallest vertex.  Pointer jumping makes the
-    number of rounds grow with the logarithm of the component diameter rather
-    than with the diameter.
+    Labels start as the smallest of a vertex and its neighbours.  In each
+    round a vertex takes the smallest label near it and passes that label on
+    to the vertex its own label names, and then every vertex jumps to its
+    label's label.  Passing labels to the named vertex joins whole trees of
+    labels at once, so the rounds needed grow with the logarithm of a
+    component's length, not with the length.  The loop ends only at the fixed
+    point, where labels agree across every edge.
     """
-    all_verts = edges.select(F.col("src").alias("vertex")).union(edges.select(F.col("dst").alias("vertex"))).distinct()
     fixed, rounds = Stage(edges.sparkSession, "components"), Stage(edges.sparkSession, "components-rounds")
-    pairs = simple_pairs(edges)
-    undirected = fixed.write(pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = rounds.write(all_verts.select("vertex", F.col("vertex").alias("label")), keep=ROLLING)
-    for _ in range(max_iter):
-        offered = (undirected.join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("_l")), "dst")
-                   .groupBy(F.col("src").alias("vertex")).agg(F.min("_l").alias("_m")))
-        step = (labels.join(offered, "vertex", "left")
-                .select("vertex", F.least("label", F.coalesce("_m", "label")).alias("label")))
-        step = rounds.write(step, keep=ROLLING)
-        jumped = (step.join(step.select(F.col("vertex").alias("label"), F.col("label").alias("_ll")), "label")
-                  .select("vertex", F.least("label", "_ll").alias("label")))
-        new = rounds.write(jumped.join(labels.select("vertex", F.col("label").alias("_old")), "vertex")
-                           .withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"), keep=ROLLING)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
+    ends = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    undirected = fixed.write(ends.distinct())
+    labels = rounds.write(undirected.groupBy(F.col("src").alias("vertex"))
+                          .agg(F.min(F.least("src", "dst")).alias("label")), keep=ROLLING)
+    while True:
+        near = (undirected.join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("_l")), "dst")
+                .groupBy(F.col("src").alias("vertex")).agg(F.min("_l").alias("_near")))
+        step = rounds.write(labels.join(near, "vertex").select(
+            "vertex", F.col("label").alias("_old"), F.least("label", "_near").alias("label")), keep=ROLLING)
+        if step.where(F.col("label") != F.col("_old")).isEmpty():
+            return labels
+        passed = step.groupBy(F.col("_old").alias("vertex")).agg(F.min("label").alias("_passed"))
+        ahead = step.select(F.col("vertex").alias("label"), F.col("label").alias("_next"))
+        labels = rounds.write(step.join(ahead, "label").join(passed, "vertex", "left")
+                              .select("vertex", F.least("label", "_next", "_passed").alias("label")), keep=ROLLING)
+
+
+def weak_components(edges: DataFrame) -> DataFrame:
+    """``vertex, component, size``; ``component`` is the smallest vertex (by bytes)."""
+    labels = Stage(edges.sparkSession, "component-labels").write(component_labels(edges))
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select("vertex", F.col("label").alias("component"), "size")
 

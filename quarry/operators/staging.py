@@ -7,7 +7,8 @@ keeps the estimate of the plan it replaced, and an inner join's estimate is
 the product of its inputs, so over many rounds the estimate grows without
 bound.
 
-A ``Stage`` only ever deletes folders it created itself in the same run.
+Nothing is deleted: a stage that runs in rounds reuses a small fixed set of
+folders of its own, so what it holds does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -23,31 +24,17 @@ class Stage:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.root = f"{checkpoint_dir(spark).rstrip('/')}/quarry-{name}-{uuid.uuid4().hex}"
-        self._made: list[str] = []
+        self._written = 0
 
     def write(self, df: DataFrame, keep: int | None = None) -> DataFrame:
-        """Materialise ``df`` as a new table and return it read back.
+        """Materialise ``df`` as a table of this stage and return it read back.
 
-        With ``keep``, tables older than the last ``keep`` written by this
-        stage are removed (rounds that later rounds no longer read).
+        With ``keep``, only the last ``keep`` tables written stay readable:
+        the one before them is overwritten (rounds that later rounds no
+        longer read).
         """
-        path = f"{self.root}/t{len(self._made):05d}"
-        df.write.parquet(path)
-        self._made.append(path)
-        while keep is not None and len([p for p in self._made if p]) > keep:
-            oldest = next(i for i, p in enumerate(self._made) if p)
-            self._delete(self._made[oldest])
-            self._made[oldest] = ""
-        return self.spark.read.parquet(path)
-
-    def _delete(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-    def close(self) -> None:
-        """Remove every table this stage still holds, keeping none."""
-        for p in self._made:
-            if p:
-                self._delete(p)
-        self._made = ["" for _ in self._made]
+        slot = self._written if keep is None else self._written % (keep + 1)
+        path = f"{self.root}/t{slot:05d}"
+        df.write.mode("overwrite").parquet(path)
+        self._written += 1
+        return self.spark.read.schema(df.schema).parquet(path)
