@@ -39,7 +39,7 @@ def _power(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept for the next call."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        steps = np.full(max(n, SLICE_BYTES + 2), base, np.uint64)
         steps[0] = 1
         have = _powers[base] = np.multiply.accumulate(steps)
     return have[:n]
@@ -69,8 +69,26 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
+def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word, and the byte after its last, within texts bounded by ``at``."""
+    space = _SPACE[data]
+    bounds = np.zeros(len(data) + 1, bool)
+    bounds[at] = True
+    inside = ~space
+    starts = np.flatnonzero(inside & (np.r_[True, space[:-1]] | bounds[:-1]))
+    ends = np.flatnonzero(inside & (np.r_[space[1:], True] | bounds[1:])) + 1
+    return starts, ends
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes in each span."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODE[data] * _power(_BASE, len(data)), out=total[1:])
+    return mix((total[ends] - total[starts]) * _power(_BASE_INVERSE, len(data) + 1)[starts])
+
+
 def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hash of every word of every text, and ``len + 1`` offsets of each text's words.
+    """Hash of every word of every text, and ``len + 1`` offsets of each text's words.
 
     With ``fold_case`` the letters A-Z count as a-z.
     """
@@ -79,16 +97,8 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     if fold_case:
         data = _LOWER[data]
-    space = _SPACE[data]
-    begins = np.zeros(len(data) + 1, bool)
-    begins[at] = True
-    inside = ~space
-    starts = np.flatnonzero(inside & (np.r_[True, space[:-1]] | begins[:-1]))
-    ends = np.flatnonzero(inside & (np.r_[space[1:], True] | begins[1:])) + 1
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * _power(_BASE, len(data)), out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * _power(_BASE_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, at)
+    starts, ends = word_spans(data, at)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, at)
 
 
 def shingle_hashes(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
