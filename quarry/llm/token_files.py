@@ -30,15 +30,21 @@ from quarry.llm.wordhash import slices, span_hashes, string_buffers, word_spans
 
 # Distinct words whose token ids a worker remembers.
 WORDS_KEPT = 2_000_000
+# Kinds of bytes between which the tokenizer always splits: letters, and marks that neither begin
+# a contraction nor occur in a special token.
+_KIND = np.zeros(256, np.uint8)
+_KIND[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = 1
+_KIND[list(b".,;:!?()*%&$#\"")] = 2
 FILE_SCHEMA = "shard int, run int, ids array<bigint>, tokens array<bigint>, blocks binary, words binary"
 
 
 class WordEncoder:
     """Token ids of texts, one word at a time.
 
-    It suits tokenizers that split texts at white space and drop it: a text's
-    ids are then its words' ids in order, and each distinct word is encoded
-    once.  Ids of words seen are kept for the texts to come.
+    It suits tokenizers that split texts at white space, which they drop, and
+    between letters and punctuation: a text's ids are then the ids of those
+    pieces in order, and each distinct piece is encoded once.  Ids of pieces
+    seen are kept for the texts to come.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -69,7 +75,8 @@ class WordEncoder:
         data, at = string_buffers(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        starts, ends = word_spans(data, at)
+        kind = _KIND[data]
+        starts, ends = word_spans(data, at, np.r_[False, kind[1:] + kind[:-1] == 3])
         hashes, where, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         new = ~np.isin(hashes, self._known, assume_unique=True)
         if len(self._known) + new.sum() > WORDS_KEPT:

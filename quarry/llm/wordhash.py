@@ -69,10 +69,15 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte of every word, and the byte after its last, within texts bounded by ``at``."""
+def word_spans(data: np.ndarray, at: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word, and the byte after its last, within texts bounded by ``at``.
+
+    ``cuts`` marks bytes that begin a new word wherever they stand.
+    """
     space = _SPACE[data]
     bounds = np.zeros(len(data) + 1, bool)
+    if cuts is not None:
+        bounds[:-1] = cuts
     bounds[at] = True
     inside = ~space
     starts = np.flatnonzero(inside & (np.r_[True, space[:-1]] | bounds[:-1]))
