@@ -21,14 +21,16 @@ from quarry.operators.staging import Stage
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+# The end of a word that closes with a letter and at most one punctuation mark.
+PLAIN_END = r"\p{L}[.,;:!?]?(?=[\x20\x09-\x0D]|$)"
 WINDOW = 5
 ROUNDS = 40
-# Share of good texts before any vote, and imaginary texts of each class that hold the starting frequencies.
+# Share of good texts before any vote, and the weight of the starting frequencies as a share of all texts.
 PRIOR_GOOD = 0.9
-PRIOR_TEXTS = 20.0
+PRIOR_WEIGHT = 0.05
 GOOD, BAD = 1, -1
 # Starting frequencies of a good and of a bad vote among good texts, and among bad ones.
-START = {GOOD: {GOOD: 0.7, BAD: 0.02}, BAD: {GOOD: 0.4, BAD: 0.3}}
+START = {GOOD: {GOOD: 0.7, BAD: 0.01}, BAD: {GOOD: 0.4, BAD: 0.4}}
 
 
 def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -48,6 +50,7 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
         *others, F.size("_words").cast("bigint").alias("n_words"), F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
         F.regexp_count("_text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         F.regexp_count("_text", F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
+        F.regexp_count("_text", F.lit(PLAIN_END)).cast("bigint").alias("n_plain_words"),
         F.size(F.array_distinct("_words")).cast("bigint").alias("n_distinct_words"),
         F.size("_lines").cast("bigint").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
@@ -77,6 +80,7 @@ def rule_votes() -> dict[str, Column]:
     long_words = F.col("word_chars") / words
     return {
         "symbols": _vote(F.col("n_symbols") / words < 0.01, F.col("n_symbols") / words > 0.1),
+        "plain_words": _vote(F.col("n_plain_words") / words > 0.9, F.col("n_plain_words") / words < 0.7),
         "capitals": _vote(F.col("n_capitals") / letters < 0.1, F.col("n_capitals") / letters > 0.3),
         "repeated_lines": _vote(F.lit(False), F.col("n_dup_lines") / lines > 0.3),
         "repeated_words": _vote(F.col("n_repeat_words") == 0, F.col("n_repeat_words") / words > 0.15),
@@ -113,10 +117,11 @@ def estimate_rates(votes: DataFrame, rules: list[str]) -> tuple[dict[str, dict],
             F.sum(F.when(F.col(rule) == v, F.col(c)).otherwise(0.0)).alias(f"{rule}{v}{c}")
             for rule in rules for v in (GOOD, BAD, 0) for c in ("_good", "_bad"))).first().asDict()
         total = {GOOD: sums["_g"] or 0.0, BAD: sums["_b"] or 0.0}
-        new = {rule: {y: {v: ((sums[f"{rule}{v}{c}"] or 0.0) + PRIOR_TEXTS * start[y][v]) / (total[y] + PRIOR_TEXTS)
+        held = PRIOR_WEIGHT * (total[GOOD] + total[BAD]) + 1
+        new = {rule: {y: {v: ((sums[f"{rule}{v}{c}"] or 0.0) + held * start[y][v]) / (total[y] + held)
                           for v in (GOOD, BAD, 0)} for y, c in ((GOOD, "_good"), (BAD, "_bad"))} for rule in rules}
         moved = max(abs(new[r][y][v] - rates[r][y][v]) for r in rules for y in (GOOD, BAD) for v in (GOOD, BAD, 0))
-        rates, good = new, (total[GOOD] + PRIOR_TEXTS * PRIOR_GOOD) / (total[GOOD] + total[BAD] + PRIOR_TEXTS)
+        rates, good = new, (total[GOOD] + held * PRIOR_GOOD) / (total[GOOD] + total[BAD] + held)
         if moved < 1e-5:
             break
     return rates, good
