@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.benchmark_overlap import find_benchmark_items
 from quarry.llm.compression_quality import quality_scores
 from quarry.llm.language_mixture import SAMPLE_PER_LANGUAGE, LanguageModel, fit_languages, identify_languages
 from quarry.llm.near_duplicates import near_duplicates
@@ -102,3 +103,9 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = judge_texts(table(spark, tables_dir, "documents")).withColumn("base_failed", failed)
     return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & (F.col("good") >= 0.5)).alias("kept"), "good")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    found = find_benchmark_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
