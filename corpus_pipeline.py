@@ -1,23 +1,53 @@
 """From raw documents to token files, stage by stage.
 
 ``STAGES`` lists the stages in order.  Each takes ``(spark, docs, tables_dir)``
-and works on all documents that the stage before it kept.
+and works on all documents that the stage before it kept.  All but the last
+return documents with the columns they came with.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from quarry.llm import queries
+from quarry.llm.benchmark_overlap import without_benchmark_items
+from quarry.llm.language_mixture import with_known_language
 from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.source_mix import mix_sources
 from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.operators.staging import Stage
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents without text in any language of the corpus."""
+    return with_known_language(docs, queries.language_model(docs))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_duplicates(docs, shingle_words=5).where("kept").select("id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
+    """Keep one document of each group of near copies, and one row of each document.
+
+    Rows without an id cannot be told apart by their group; of those with the
+    same text, one stays.
+    """
+    kept = near_duplicates(docs, shingle_words=5).where("kept and id is not null").select(F.col("id").alias("_kept")).distinct()
+    text = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    return (docs.join(kept, F.col("doc_id") == F.col("_kept"), "left").where("_kept is not null or doc_id is null")
+            .withColumn("_kept", F.row_number().over(Window.partitionBy("doc_id", text).orderBy("text")))
+            .where("_kept = 1").select(*docs.columns))
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    return without_benchmark_items(docs, queries.table(spark, tables_dir, "benchmark"))
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Repeat or leave out documents as the mix of sources takes them, to the nearest whole document."""
+    mix = mix_sources(docs).groupBy(F.col("id").alias("_id")).agg(
+        F.round(F.sum("taken") / F.nullif(F.sum("size"), F.lit(0))).cast("int").alias("_times"))
+    return (docs.join(mix.where("_times > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
+            .withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,7 +58,10 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 STAGES = [
+    ("languages", keep_known_languages),
     ("near-duplicates", drop_near_duplicates),
+    ("benchmark-leaks", drop_benchmark_leaks),
+    ("source-mix", mix_to_weights),
     ("token-files", write_tokens),
 ]
 

@@ -16,12 +16,14 @@ in lots of bounded size, with one scan for each lot.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.rows import keep_rows
 from quarry.llm.wordhash import shingle_hashes, slices, word_hashes
 
 RADIUS = 3
@@ -121,25 +123,40 @@ class ItemIndex:
         return float(weight[np.isin(shingles, held)].sum() / weight.sum())
 
 
+def best_places(index: ItemIndex, texts: pa.Array, least: float) -> dict[tuple[int, int], tuple[float, int]]:
+    """``(share, first word)`` of the best place of each ``(text, item)`` with at least the share ``least``."""
+    words, at = word_hashes(texts, fold_case=True)
+    best: dict[tuple[int, int], tuple[float, int]] = {}
+    for item, first in index.candidates(words).tolist():
+        # The window can begin before the text if the item's first words are missing.
+        size = int(index.sizes[item])
+        row = int(np.searchsorted(at, min(first + size // 2, len(words) - 1), "right")) - 1
+        a, b = max(first, int(at[row])), min(first + size, int(at[row + 1]))
+        if best.get((row, item), (0.0, 0))[0] < 1 and b > a:
+            share = index.share(item, words[a:b])
+            if share >= least and share > best.get((row, item), (0.0, 0))[0]:
+                best[row, item] = share, a - int(at[row])
+    return best
+
+
+def _lots(benchmark: DataFrame, item_column: str) -> Iterator[tuple[list, object]]:
+    """Item numbers and the broadcast index of each lot of items."""
+    items = benchmark.select(F.col(item_column).cast("bigint").alias("item"), F.col("text")).where(
+        F.rlike("text", F.lit(r"[^\x20\x09-\x0D]"))).distinct()
+    lots = max(1, -(-items.count() // ITEMS_PER_LOT))
+    for lot in range(lots):
+        held = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(lots)) == lot).orderBy("item", "text").toArrow()
+        yield held["item"].to_pylist(), benchmark.sparkSession.sparkContext.broadcast(ItemIndex(held["text"].combine_chunks()))
+
+
 def _search(index, items: list, least: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
             for texts in slices(batch["text"]):
-                words, at = word_hashes(texts, fold_case=True)
-                best: dict[tuple[int, int], tuple[float, int]] = {}
-                for item, first in index.value.candidates(words).tolist():
-                    # The window can begin before the text if the item's first words are missing.
-                    size = int(index.value.sizes[item])
-                    row = int(np.searchsorted(at, min(first + size // 2, len(words) - 1), "right")) - 1
-                    a, b = max(first, int(at[row])), min(first + size, int(at[row + 1]))
-                    if best.get((row, item), (0.0, 0))[0] < 1 and b > a:
-                        share = index.value.share(item, words[a:b])
-                        if share >= least and share > best.get((row, item), (0.0, 0))[0]:
-                            best[row, item] = share, a - int(at[row])
-                rows = np.array([r for r, _ in best], np.int64)
+                best = best_places(index.value, texts, least)
                 yield pa.RecordBatch.from_arrays([
-                    batch["id"].slice(start, len(texts)).take(pa.array(rows)),
+                    batch["id"].slice(start, len(texts)).take(pa.array([r for r, _ in best], pa.int64())),
                     pa.array([items[i] for _, i in best], pa.int64()), pa.array([s for s, _ in best.values()], pa.float64()),
                     pa.array([a for _, a in best.values()], pa.int64())], ["id", "item_id", "share", "first_word"])
                 start += len(texts)
@@ -155,17 +172,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, least: float
     blank texts hold nothing, and such items are held by none.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    items = benchmark.select(F.col(item_column).cast("bigint").alias("item"), F.col("text")).where(
-        F.rlike("text", F.lit(r"[^\x20\x09-\x0D]"))).distinct()
-    lots = max(1, -(-items.count() // ITEMS_PER_LOT))
-    found = []
-    for lot in range(lots):
-        held = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(lots)) == lot).orderBy("item", "text").toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(held["text"].combine_chunks()))
-        found.append(texts.mapInArrow(
-            _search(index, held["item"].to_pylist(), least),
-            f"id {docs.schema[id_column].dataType.simpleString()}, item_id bigint, share double, first_word bigint"))
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionAll(more)
-    return out
+    schema = f"id {docs.schema[id_column].dataType.simpleString()}, item_id bigint, share double, first_word bigint"
+    found = [texts.mapInArrow(_search(index, items, least), schema) for items, index in _lots(benchmark, item_column)]
+    return reduce(DataFrame.unionAll, found)
+
+
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, least: float = 0.8, text_column: str = "text",
+                            item_column: str = "item_id") -> DataFrame:
+    """Rows of ``docs`` that hold no item of ``benchmark``, with all their columns."""
+    def clean(index):
+        def free(texts: pa.Array) -> np.ndarray:
+            mask = np.ones(len(texts), bool)
+            mask[[row for row, _ in best_places(index.value, texts, least)]] = False
+            return mask
+        return free
+
+    for _, index in _lots(benchmark, item_column):
+        docs = keep_rows(docs, text_column, clean(index))
+    return docs

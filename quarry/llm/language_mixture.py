@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.chargrams import codes, gram_buckets, text_slices
+from quarry.llm.rows import keep_rows
 
 ORDER = 3
 BITS = 16
@@ -179,3 +180,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, id_column: str
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
         _identify(sent), f"id {docs.schema[id_column].dataType.simpleString()}, language string, share double, "
                          "mixture map<string,double>")
+
+
+def with_known_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """Rows of ``docs`` whose text is in some language of the model, with all their columns."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def spoken(texts: pa.Array) -> np.ndarray:
+        return np.concatenate([language_shares(part, sent.value).any(axis=1) for part in text_slices(texts.to_pylist())])
+
+    return keep_rows(docs, text_column, spoken)

@@ -19,11 +19,14 @@ from quarry.llm.rule_votes import judge_texts
 from quarry.llm.samples import fold, labelled_texts
 from quarry.llm.secrets import find_secrets
 from quarry.llm.source_mix import mix_sources
+from quarry.llm.surrogates import replace_personal_data
 from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.llm.toxicity import toxicity_scores
 from quarry.operators.staging import Stage
 
 END_OF_DOCUMENT = 1
+# Key of the surrogates where the environment variable SURROGATE_KEY names none.
+SURROGATE_KEY = "change me"
 # Score from which a document counts as having the label.
 POSITIVE = 0.3
 
@@ -109,3 +112,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     found = find_benchmark_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    key = os.environ.get("SURROGATE_KEY", SURROGATE_KEY).encode()
+    return replace_personal_data(table(spark, tables_dir, "documents"), key).withColumnRenamed("id", "doc_id")
