@@ -17,6 +17,7 @@ consecutive documents:
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -35,6 +36,12 @@ WORDS_KEPT = 2_000_000
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = 1
 _KIND[list(b".,;:!?()*%&$#\"")] = 2
+# Words of Latin letters alone, which lower-casing and normalisation treat letter by letter.
+_LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+")
+# Characters that stand for the bytes of a word in byte-level vocabularies: printable Latin-1
+# characters stand for themselves, the others follow from U+0100 on.
+_PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+_BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
 FILE_SCHEMA = "shard int, run int, ids array<bigint>, tokens array<bigint>, blocks binary, words binary"
 
 
@@ -50,16 +57,32 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokens = self._tokenizer.model.tokenize
+        probe = ["word", "Straße", "ÉTÉ", "naïveté"]
+        self._direct = [self._merge(w) for w in probe] == [self._tokenizer.encode(w, add_special_tokens=False).ids for w in probe]
         self._forget()
 
     def _forget(self) -> None:
         self._known = np.zeros(0, np.uint64)
         self._first, self._count, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _merge(self, word: str) -> list[int]:
+        """Ids of a word of Latin letters, straight from the vocabulary's merges."""
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return [token.id for token in self._tokens(word)]
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word; the plain ones skip the steps before the merges, which leave them whole."""
+        plain = [self._direct and _LATIN.fullmatch(w) is not None for w in words]
+        others = iter(self._tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        return [self._merge(w) if p else next(others).ids for w, p in zip(words, plain)]
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self._known) + len(words) > WORDS_KEPT:
             self._forget()
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = self._encode_words(words)
         count = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((i for e in ids for i in e), np.uint32, count.sum())
         first = len(self._ids) + np.cumsum(count) - count
