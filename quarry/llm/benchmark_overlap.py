@@ -168,7 +168,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, least: float
     """``id, item_id, share, first_word`` for each item of ``benchmark`` that a row of ``docs`` holds.
 
     ``share`` is the weight of the item's shingles found at its best place, and
-    ``first_word`` that place.  Letters A-Z count as a-z.  Null, empty and
+    ``first_word`` the earliest such place.  Letters A-Z count as a-z.  Null, empty and
     blank texts hold nothing, and such items are held by none.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
