@@ -123,20 +123,19 @@ def numeric_edges(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(kept, dropped)``: typed ``citing, cited`` edges and the other lines.
 
     A kept line is two runs of ASCII digits joined by one comma once spaces,
-    tabs and carriage returns are trimmed from the line and from each field.
+    tabs and carriage returns are trimmed from the line and from each field,
+    and both fit 64 bits.  Every other line is dropped.
     """
     trimmed = F.btrim("line", F.lit(_TRIM))
     parts = F.split(trimmed, ",", -1)
     canon = F.when(F.size(parts) == 2,
                    F.concat_ws(",", F.btrim(parts[0], F.lit(_TRIM)), F.btrim(parts[1], F.lit(_TRIM))))
-    flagged = lines.withColumn("_canon", canon).withColumn(
-        "_ok", F.coalesce(F.col("_canon").rlike(NUMERIC_EDGE), F.lit(False)))
-    kept = flagged.where("_ok").select(
-        *KEY,
-        F.regexp_extract("_canon", NUMERIC_EDGE, 1).try_cast("bigint").alias("citing"),
-        F.regexp_extract("_canon", NUMERIC_EDGE, 2).try_cast("bigint").alias("cited"))
-    kept = kept.where(F.col("citing").isNotNull() & F.col("cited").isNotNull())
-    dropped = flagged.where(~F.col("_ok")).select(*KEY, "line")
+    typed = lines.withColumn("_canon", canon).select(
+        *KEY, "line", *(F.regexp_extract("_canon", NUMERIC_EDGE, k).try_cast("bigint").alias(c)
+                        for k, c in ((1, "citing"), (2, "cited"))))
+    whole = F.col("citing").isNotNull() & F.col("cited").isNotNull()
+    kept = typed.where(whole).select(*KEY, "citing", "cited")
+    dropped = typed.where(~whole).select(*KEY, "line")
     return kept, dropped
 
 

@@ -10,6 +10,9 @@ rather than from the input.
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +33,7 @@ def vertices_of(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("src").alias("vertex")).union(pairs.select(F.col("dst").alias("vertex"))).distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-13,
-             max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-13) -> DataFrame:
     """``vertex, rank`` with teleport ``1 - damping`` and dangling mass spread evenly.
 
     Teleport and dangling mass are both uniform, so the rank vector is
@@ -40,7 +42,9 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-13,
     length: on an acyclic citation graph it becomes exact once walks exceed
     the longest chain, and on cycles it converges geometrically.  Iteration
     stops when no vertex moves by more than ``tol`` relative in one round;
-    the table is materialised and tested every ``CHECK_EVERY`` rounds.
+    the table is materialised and tested every ``CHECK_EVERY`` rounds.  Walks
+    longer than ``k`` links hold at most ``damping ** k`` of all rank, so the
+    loop also ends, converged, once that falls below ``tol``.
     """
     fixed, rounds = Stage(edges.sparkSession, "pagerank"), Stage(edges.sparkSession, "pagerank-rounds")
     pairs = simple_pairs(edges)
@@ -48,7 +52,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-13,
     out_deg = pairs.groupBy("src").agg(F.count("*").alias("_out"))
     links = fixed.write(pairs.join(out_deg, "src").select("src", "dst", (damping / F.col("_out")).alias("_w")))
     x = verts.withColumn("x", F.lit(1.0))
-    for i in range(1, max_iter + 1):
+    enough = math.ceil(math.log(tol) / math.log(damping) / CHECK_EVERY) * CHECK_EVERY
+    for i in range(1, enough + 1):
         contrib = (links.join(x.withColumnRenamed("vertex", "src"), "src")
                    .groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("_w") * F.col("x")).alias("_c")))
         new = (verts.join(contrib, "vertex", "left")
@@ -73,7 +78,7 @@ def _normalised(scores: DataFrame) -> DataFrame:
                          (F.col("authority") / totals.select("_a").scalar()).alias("authority"))
 
 
-def hits(edges: DataFrame, iterations: int = 100, tol: float = 1e-12) -> DataFrame:
+def hits(edges: DataFrame, iterations: int = 1000, tol: float = 1e-12) -> DataFrame:
     """``vertex, hub, authority``: HITS scores, each vector normalised to sum 1.
 
     Authority of ``v`` sums the hub scores of vertices citing it; hub of ``u``
@@ -81,6 +86,7 @@ def hits(edges: DataFrame, iterations: int = 100, tol: float = 1e-12) -> DataFra
     self-citations are ignored.  Rounds run unnormalised between
     materialisations (every ``CHECK_EVERY`` rounds), where both vectors are
     scaled to sum 1 and compared with the previous materialised round.
+    Scores that still move by ``tol`` after ``iterations`` rounds raise an error.
     """
     fixed, rounds = Stage(edges.sparkSession, "hits"), Stage(edges.sparkSession, "hits-rounds")
     pairs = fixed.write(simple_pairs(edges))
@@ -103,9 +109,9 @@ def hits(edges: DataFrame, iterations: int = 100, tol: float = 1e-12) -> DataFra
                  .agg(F.max(F.greatest(F.abs(F.col("hub") - F.col("_h")),
                                        F.abs(F.col("authority") - F.col("_a"))))).first()[0])
         checked = scores
-        if delta is not None and delta < tol:
-            break
-    return checked.select("vertex", "hub", "authority")
+        if delta is None or delta < tol:
+            return checked.select("vertex", "hub", "authority")
+    raise RuntimeError(f"scores still move by {delta} after {iterations} rounds")
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -164,7 +170,7 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
                     F.coalesce("within_two", F.lit(0)).cast("bigint").alias("within_two")))
 
 
-def descendant_counts(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def descendant_counts(edges: DataFrame) -> DataFrame:
     """``vertex, reach, depth``: vertices reachable by directed paths, and the
     largest shortest-path distance among them.
 
@@ -180,7 +186,7 @@ def descendant_counts(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
     reached = rounds.write(pairs.select(F.col("src").alias("origin"), F.col("dst").alias("vertex"),
                                         F.lit(1).alias("d")), keep=ROLLING)
     frontier = reached
-    for depth in range(2, max_iter + 2):
+    for depth in itertools.count(2):
         step = (frontier.join(pairs.select(F.col("src").alias("vertex"), F.col("dst").alias("_next")), "vertex")
                 .select("origin", F.col("_next").alias("vertex")).distinct()
                 .where(F.col("origin") != F.col("vertex")))

@@ -13,12 +13,25 @@ window: a range shuffle sorts the rows, each partition is counted, and the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
 
 
+def _same(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys``, null-safe.
+
+    A plain equality would filter nulls out of one side only, and Spark then
+    scans and shuffles the shared input of both sides twice.
+    """
+    right = right.select(*(F.col(k).alias(f"_r{k}") for k in keys), *(c for c in right.columns if c not in keys))
+    matched = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_r{k}")) for k in keys))
+    return left.join(right, matched, "left").drop(*(f"_r{k}" for k in keys))
+
+
 def previous_nonnull_in_group(df: DataFrame, group: list[str], order: str, value: str,
                               out: str, block: int = 1 << 16) -> DataFrame:
     """Add ``out``: ``value`` of the nearest earlier row of the group where it is not NULL.
@@ -40,7 +53,7 @@ def previous_nonnull_in_group(df: DataFrame, group: list[str], order: str, value
         F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_bl"))
     wb = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carried = block_last.select(*group, b, F.last("_bl", ignorenulls=True).over(wb).alias("_carry"))
-    return (inside.join(carried, [*group, b], "left")
+    return (_same(inside, carried, [*group, b])
             .withColumn(out, F.coalesce("_in", "_carry"))
             .drop("_in", "_carry", b))
 
@@ -56,7 +69,7 @@ def prefix_max_in_group(df: DataFrame, group: list[str], order: str, value: str,
     block_max = inside.groupBy(*group, b).agg(F.max(value).alias("_bmax"))
     wb = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     before = block_max.select(*group, b, F.max("_bmax").over(wb).alias("_before"))
-    return (inside.join(before, [*group, b], "left")
+    return (_same(inside, before, [*group, b])
             .withColumn(out, F.greatest("_in", "_before"))
             .drop("_in", "_before", b))
 

@@ -213,7 +213,8 @@ def approx_distinct_patents(spark: SparkSession, tables_dir: str, lg_k: int = 16
     One HyperLogLog sketch per column; the vertex estimate is the union of
     the two sketches, so the edge list is read once and never exploded.
     """
-    sketches = edges(spark, tables_dir).agg(
+    raw = tables.read_table(spark, tables_dir, "citation_lines").select("source_file", "line_no", "line")
+    sketches = ed.parse_edges(raw).agg(
         F.hll_sketch_agg("src", lg_k).alias("_s"), F.hll_sketch_agg("dst", lg_k).alias("_d"))
     return sketches.select(
         F.hll_sketch_estimate(F.hll_union("_s", "_d")).cast("double").alias("vertices"),

@@ -79,7 +79,7 @@ def request_volume_forecast(spark: SparkSession, tables_dir: str,
     ``window_days`` days, an hour without requests counting as zero.  Records
     without a matching prefix get the location ``unknown``.
     """
-    recs = wl.with_location(weblog.records(spark, tables_dir).where(F.col("ts").isNotNull()),
+    recs = wl.with_location(weblog.records(spark, tables_dir, "ip", "ts").where(F.col("ts").isNotNull()),
                             tables.ip_locations(spark, tables_dir))
     hourly = (recs.select(F.coalesce("location", F.lit("unknown")).alias("location"),
                           utc_day("ts").alias("day"),

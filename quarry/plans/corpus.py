@@ -38,6 +38,11 @@ def corpus_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.with_doc(corpus(spark, tables_dir))
 
 
+def delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus lines as delivered, repeats included, for results that repeats do not change."""
+    return tables.read_table(spark, tables_dir, "corpus_lines").select("file_path", "line_no", "line")
+
+
 # --- word counts ---------------------------------------------------------------
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +129,7 @@ FROM p GROUP BY base_name HAVING count(*) >= 2"""
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word to the sorted set of document names containing it: ``word, docs``."""
-    return ix.inverted_index(corpus_docs(spark, tables_dir), "doc", "docs")
+    return ix.inverted_index(tx.with_doc(delivered(spark, tables_dir)), "doc", "docs")
 
 
 INVERTED_INDEX_SQL = _SQL_LINES + "SELECT word, list_sort(list(DISTINCT doc)) AS docs FROM toks GROUP BY word"
@@ -132,7 +137,7 @@ INVERTED_INDEX_SQL = _SQL_LINES + "SELECT word, list_sort(list(DISTINCT doc)) AS
 
 def inverted_index_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word to the sorted set of full file paths containing it: ``word, paths``."""
-    return ix.inverted_index(corpus(spark, tables_dir), "file_path", "paths")
+    return ix.inverted_index(delivered(spark, tables_dir), "file_path", "paths")
 
 
 INVERTED_INDEX_BY_PATH_SQL = _SQL_LINES + "SELECT word, list_sort(list(DISTINCT file_path)) AS paths FROM toks GROUP BY word"
@@ -148,7 +153,7 @@ INVERTED_INDEX_WITH_FREQUENCY_SQL = _SQL_LINES + "SELECT word, doc, count(*)::BI
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct documents containing each token: ``word, df``."""
-    return tx.document_frequency(corpus_docs(spark, tables_dir), "doc")
+    return tx.document_frequency(tx.with_doc(delivered(spark, tables_dir)), "doc")
 
 
 DOCUMENT_FREQUENCY_SQL = _SQL_LINES + "SELECT word, count(DISTINCT doc)::BIGINT AS df FROM toks GROUP BY word"
@@ -159,7 +164,7 @@ SEARCH_WORDS = ("car", "jeep")
 
 def all_words_search(spark: SparkSession, tables_dir: str, words=SEARCH_WORDS) -> DataFrame:
     """Documents containing every one of ``words`` (exact tokens)."""
-    return tx.all_words_search(corpus_docs(spark, tables_dir), words, "doc")
+    return tx.all_words_search(tx.with_doc(delivered(spark, tables_dir)), words, "doc")
 
 
 ALL_WORDS_SEARCH_SQL = _SQL_LINES + """
@@ -273,7 +278,7 @@ SELECT first, second, n, n / sum(n) OVER (PARTITION BY first) AS p FROM counts""
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct tokens (HyperLogLog++)."""
-    return tx.explode_tokens(corpus(spark, tables_dir)).agg(sk.approx_distinct("word").alias("words"))
+    return tx.explode_tokens(delivered(spark, tables_dir)).agg(sk.approx_distinct("word").alias("words"))
 
 
 FREQUENT_SHARE = 0.001

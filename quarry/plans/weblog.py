@@ -55,8 +55,14 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.access_log_lines(spark, tables_dir)
 
 
-def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wl.parse_access_log(lines(spark, tables_dir))
+def records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Valid records: the line key and ``columns`` (all by default).
+
+    Lines are parsed where they are read, and repeats are dropped afterwards:
+    equal keys carry equal text, so only the columns asked for are shuffled.
+    """
+    parsed = wl.parse_access_log(raw_lines(spark, tables_dir))
+    return (parsed.select("log_file", "line_no", *columns) if columns else parsed).distinct()
 
 
 def parsed_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +107,7 @@ SELECT log_file, line_no, count(*)::BIGINT AS copies FROM access_log_lines GROUP
 
 def log_bytes_per_client(spark: SparkSession, tables_dir: str, n: int = SHARDS) -> DataFrame:
     """Total bytes per client with the client's output shard."""
-    totals = wl.bytes_per_client(records(spark, tables_dir))
+    totals = wl.bytes_per_client(records(spark, tables_dir, "ip", "bytes"))
     return wl.with_prefix_shard(totals, n).select("ip", "total_bytes", "shard")
 
 
@@ -117,7 +123,7 @@ SELECT ip, total_bytes, {_SQL_SHARD} AS shard FROM (
 
 def log_status_sum_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of status codes and line count per client."""
-    return wl.status_sum_per_client(records(spark, tables_dir))
+    return wl.status_sum_per_client(records(spark, tables_dir, "ip", "status"))
 
 
 LOG_STATUS_SUM_PER_CLIENT_SQL = _SQL_RECORDS + """
@@ -126,7 +132,7 @@ SELECT ip, sum(status)::BIGINT AS status_sum, count(*)::BIGINT AS lines FROM rec
 
 def client_shard_assignment(spark: SparkSession, tables_dir: str, n: int = SHARDS) -> DataFrame:
     """Shard of every client, by the Java hash of its first address token."""
-    return wl.client_shards(records(spark, tables_dir), n)
+    return wl.client_shards(records(spark, tables_dir, "ip"), n)
 
 
 CLIENT_SHARD_ASSIGNMENT_SQL = _SQL_RECORDS + f"""
@@ -136,7 +142,7 @@ SELECT ip, p AS prefix, {_SQL_SHARD} AS shard FROM (
 
 def client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``ip, total_bytes`` per client (the sequence-file payload)."""
-    return wl.bytes_per_client(records(spark, tables_dir)).select("ip", "total_bytes")
+    return wl.bytes_per_client(records(spark, tables_dir, "ip", "bytes")).select("ip", "total_bytes")
 
 
 CLIENT_TOTALS_SQL = _SQL_RECORDS + "SELECT ip, sum(bytes)::BIGINT AS total_bytes FROM records GROUP BY ip"
@@ -156,7 +162,7 @@ SELECT log_file, line_no, ip, r.prefix, ts, status, bytes, l.location FROM
 
 def traffic_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, bytes and clients per location (NULL for unmatched)."""
-    joined = wl.with_location(records(spark, tables_dir), tables.ip_locations(spark, tables_dir))
+    joined = wl.with_location(records(spark, tables_dir, "ip", "bytes"), tables.ip_locations(spark, tables_dir))
     return (joined.groupBy("location").agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"),
                                            F.count_distinct("ip").alias("clients")))
 
@@ -169,7 +175,7 @@ FROM (SELECT *, nullif(regexp_extract(ip, '[^.]+'), '') AS prefix FROM records)
 
 def traffic_by_prefix(spark: SparkSession, tables_dir: str, n: int = SHARDS) -> DataFrame:
     """Requests, bytes, clients and shard per first address token."""
-    keyed = records(spark, tables_dir).withColumn("prefix", first_token("ip"))
+    keyed = records(spark, tables_dir, "ip", "bytes").withColumn("prefix", first_token("ip"))
     per_prefix = keyed.groupBy("prefix").agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"),
                                              F.count_distinct("ip").alias("clients"))
     return per_prefix.withColumn("shard", java_hash_shard("prefix", n))
@@ -183,7 +189,7 @@ FROM (SELECT *, nullif(regexp_extract(ip, '[^.]+'), '') AS p FROM records) GROUP
 
 def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, bytes, server errors and clients per UTC hour."""
-    return wl.hourly_traffic(records(spark, tables_dir))
+    return wl.hourly_traffic(records(spark, tables_dir, "ip", "ts", "bytes"))
 
 
 HOURLY_TRAFFIC_SQL = _SQL_RECORDS + """
@@ -194,7 +200,7 @@ FROM records WHERE ts IS NOT NULL GROUP BY 1"""
 
 def hourly_request_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours more than three population SDs from the mean hourly volume."""
-    return wl.hourly_anomalies(wl.hourly_traffic(records(spark, tables_dir)))
+    return wl.hourly_anomalies(wl.hourly_traffic(records(spark, tables_dir, "ip", "ts", "bytes")))
 
 
 HOURLY_REQUEST_ANOMALIES_SQL = _SQL_RECORDS + """,
@@ -205,7 +211,7 @@ SELECT hour, requests, (requests - m) / sd AS z FROM h, s WHERE sd > 0 AND abs(r
 
 def daily_client_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and bytes per client per UTC day."""
-    return wl.daily_client_traffic(records(spark, tables_dir))
+    return wl.daily_client_traffic(records(spark, tables_dir, "ip", "ts", "bytes"))
 
 
 DAILY_CLIENT_TRAFFIC_SQL = _SQL_RECORDS + """
@@ -215,7 +221,7 @@ FROM records WHERE ts IS NOT NULL GROUP BY 1, 2"""
 
 def status_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and bytes per status code."""
-    return wl.status_code_counts(records(spark, tables_dir))
+    return wl.status_code_counts(records(spark, tables_dir, "status", "bytes"))
 
 
 STATUS_CODE_COUNTS_SQL = _SQL_RECORDS + """
@@ -224,7 +230,7 @@ SELECT status, count(*)::BIGINT AS requests, sum(bytes)::BIGINT AS bytes FROM re
 
 def request_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and bytes per request method (case kept)."""
-    return wl.request_method_counts(records(spark, tables_dir))
+    return wl.request_method_counts(records(spark, tables_dir, "request", "bytes"))
 
 
 REQUEST_METHOD_COUNTS_SQL = _SQL_RECORDS + """
@@ -236,7 +242,7 @@ _SQL_PATH = "CASE WHEN strpos(request, ' ') > 0 THEN split_part(request, ' ', 2)
 
 def top_paths(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most requested paths with clients and bytes."""
-    per_path = wl.path_traffic(records(spark, tables_dir))
+    per_path = wl.path_traffic(records(spark, tables_dir, "request", "bytes"))
     return tx.top_by_count(per_path, k, "requests", ["path"]).select("rank", "path", "requests", "clients", "bytes")
 
 
@@ -248,7 +254,7 @@ SELECT * FROM (SELECT row_number() OVER (ORDER BY requests DESC, path)::INT AS r
 
 def not_found_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths answered with 404, with request and client counts."""
-    return wl.not_found_paths(records(spark, tables_dir))
+    return wl.not_found_paths(records(spark, tables_dir, "request", "status"))
 
 
 NOT_FOUND_PATHS_SQL = _SQL_RECORDS + f"""
@@ -258,7 +264,7 @@ SELECT * FROM (SELECT {_SQL_PATH} AS path, count(*)::BIGINT AS requests, count(D
 
 def client_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each client's requests that ended in a 4xx or 5xx status."""
-    return wl.client_error_rates(records(spark, tables_dir))
+    return wl.client_error_rates(records(spark, tables_dir, "ip", "status"))
 
 
 CLIENT_ERROR_RATES_SQL = _SQL_RECORDS + """
@@ -271,7 +277,7 @@ FROM records GROUP BY ip"""
 
 def client_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last time seen, requests and active UTC days per client."""
-    return wl.client_activity_span(records(spark, tables_dir))
+    return wl.client_activity_span(records(spark, tables_dir, "ip", "ts"))
 
 
 CLIENT_ACTIVITY_SPAN_SQL = _SQL_RECORDS + """
@@ -281,7 +287,7 @@ SELECT ip, min(ts) AS first_seen, max(ts) AS last_seen, count(*)::BIGINT AS requ
 
 def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per client separated by more than thirty idle minutes."""
-    return wl.client_sessions(records(spark, tables_dir))
+    return wl.client_sessions(records(spark, tables_dir, "ip", "ts", "bytes"))
 
 
 _SQL_SESSIONS = _SQL_RECORDS + """,
@@ -297,7 +303,7 @@ CLIENT_SESSIONS_SQL = _SQL_SESSIONS + "SELECT * FROM sessions"
 
 def late_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records more than an hour older than the newest earlier record of their file."""
-    recs = records(spark, tables_dir).where(F.col("ts").isNotNull()).select(
+    recs = records(spark, tables_dir, "ip", "ts").where(F.col("ts").isNotNull()).select(
         "log_file", "line_no", "ts", F.unix_seconds("ts").alias("_s"))
     with_max = od.prefix_max_in_group(recs, ["log_file"], "line_no", "_s", "_newest_before")
     lag = F.col("_newest_before") - F.col("_s")
@@ -312,7 +318,7 @@ SELECT log_file, line_no, ts, (before - epoch(ts))::BIGINT AS lag_seconds FROM m
 
 def log_records_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records ordered by client, then timestamp text, with their position."""
-    recs = records(spark, tables_dir).select("log_file", "line_no", "ip", "ts_raw")
+    recs = records(spark, tables_dir, "ip", "ts_raw").select("log_file", "line_no", "ip", "ts_raw")
     numbered = od.global_positions(recs, ["ip", "ts_raw", "log_file", "line_no"])
     return numbered.select("seq", "log_file", "line_no", "ip", "ts_raw")
 
@@ -324,7 +330,7 @@ FROM records"""
 
 def log_records_chronological(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records ordered by client, then true time (NULL last), with their position."""
-    recs = records(spark, tables_dir).select("log_file", "line_no", "ip", "ts")
+    recs = records(spark, tables_dir, "ip", "ts").select("log_file", "line_no", "ip", "ts")
     numbered = od.global_positions(
         recs, [F.col("ip"), F.col("ts").asc_nulls_last(), F.col("log_file"), F.col("line_no")])
     return numbered.select("seq", "log_file", "line_no", "ip", "ts")
@@ -360,13 +366,14 @@ FROM g"""
 
 def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct clients per UTC day (HyperLogLog++ per day)."""
-    recs = records(spark, tables_dir).where(F.col("ts").isNotNull())
+    # Repeated lines do not change a distinct count, so none are looked for.
+    recs = wl.parse_access_log(raw_lines(spark, tables_dir)).where(F.col("ts").isNotNull())
     return recs.groupBy(utc_day("ts").alias("day")).agg(sk.approx_distinct("ip").alias("clients"))
 
 
 def approx_size_quantiles_per_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact request count and approximate p50/p95/p99 response size per path."""
-    recs = wl.with_path(records(spark, tables_dir).where(F.col("bytes").isNotNull()))
+    recs = wl.with_path(records(spark, tables_dir, "request", "bytes").where(F.col("bytes").isNotNull()))
     return sk.approx_quantiles(recs, "path", "bytes")
 
 
@@ -377,7 +384,7 @@ HEAVY_COUNTERS = 10_000
 
 def heavy_hitter_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients sending at least 1% of valid requests, with estimated counts."""
-    hits = sk.heavy_hitters(records(spark, tables_dir), "ip", HEAVY_SHARE, HEAVY_BELOW, HEAVY_COUNTERS)
+    hits = sk.heavy_hitters(records(spark, tables_dir, "ip"), "ip", HEAVY_SHARE, HEAVY_BELOW, HEAVY_COUNTERS)
     return hits.select("ip", F.col("estimate").alias("requests"))
 
 
@@ -387,18 +394,18 @@ SAMPLE_SEED = 17
 
 def sampled_log_lines(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION,
                       seed: int = SAMPLE_SEED) -> DataFrame:
-    """Bernoulli sample of valid records: each record kept with probability ``fraction``.
+    """Each valid record with probability ``fraction``, chosen by a hash of its line key and ``seed``.
 
-    Sampling runs inside each scan task, so the sample costs one pass and no
-    shuffle beyond de-duplicating lines; the same seed and input give the same
-    sample.
+    The same seed gives the same sample however the lines are stored, and
+    lines outside it are dropped before anything is parsed or shuffled.
     """
-    return records(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    chosen = F.pmod(F.xxhash64("log_file", "line_no", F.lit(seed)), F.lit(1 << 30)) < int(fraction * (1 << 30))
+    return wl.parse_access_log(raw_lines(spark, tables_dir).where(chosen)).distinct()
 
 
 def client_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``ip, total_bytes, lines`` per client over valid lines (the streaming and upsert result)."""
-    return wl.bytes_per_client(records(spark, tables_dir))
+    return wl.bytes_per_client(records(spark, tables_dir, "ip", "bytes"))
 
 
 CLIENT_BYTES_SQL = _SQL_RECORDS + """
@@ -420,7 +427,7 @@ SELECT log_file, count(*)::BIGINT AS total,
 
 def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many sessions (and requests) last each whole number of minutes."""
-    return wl.session_length_histogram(wl.client_sessions(records(spark, tables_dir)))
+    return wl.session_length_histogram(wl.client_sessions(records(spark, tables_dir, "ip", "ts", "bytes")))
 
 
 SESSION_LENGTH_HISTOGRAM_SQL = _SQL_SESSIONS + """

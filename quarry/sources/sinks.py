@@ -8,38 +8,49 @@ being read would destroy the input.  Replacement itself is Spark's
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _qualify(spark, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(jpath).toString().rstrip("/")
+def _parts(path: str) -> tuple[str, str]:
+    """Scheme with authority, and the normal form of an absolute path."""
+    scheme, found, rest = path.partition("://")
+    if not found:
+        scheme, rest = ("file", path.removeprefix("file:"))
+        authority = ""
+    else:
+        authority, slash, rest = rest.partition("/")
+        rest = slash + rest
+    if not rest.startswith("/"):
+        raise ValueError(f"path {path!r} must be absolute")
+    return f"{scheme}://{authority}", posixpath.normpath("/" + rest.lstrip("/"))
 
 
-def _within(child: str, parent: str) -> bool:
-    return child == parent or child.startswith(parent + "/")
+def _within(child: tuple[str, str], parent: tuple[str, str]) -> bool:
+    return child[0] == parent[0] and f"{child[1]}/".startswith(f"{parent[1]}/".replace("//", "/"))
 
 
 def guard_output(df: DataFrame, output: str, extra_inputs: Iterable[str] = ()) -> str:
-    """Qualified ``output``; raises when it overlaps an input of ``df``.
+    """``output``; raises when it overlaps an input of ``df`` or is relative.
 
     Overlap means the output is an input file or folder, contains one, or
     lies inside a folder that holds input files (a write there would add
-    files to the input).
+    files to the input).  ``inputFiles`` names files by encoded URIs, so they
+    are decoded first.  A path without a scheme counts as a local file's and
+    as one of any other file system, since the session decides which it is.
     """
-    spark = df.sparkSession
-    out = _qualify(spark, output)
-    files = [_qualify(spark, p) for p in df.inputFiles()]
-    roots = {f.rsplit("/", 1)[0] for f in files} | {_qualify(spark, p) for p in extra_inputs}
-    for src in set(files) | roots:
-        if _within(src, out) or _within(out, src):
-            raise ValueError(f"output path {output!r} overlaps input {src!r}")
-    return out
+    out = _parts(output)
+    folders = {unquote(uri.rpartition("/")[0]) for uri in df.inputFiles()} | set(extra_inputs)
+    for folder in sorted(folders):
+        source = _parts(folder)
+        same = out if "://" in output or output.startswith("file:") else (source[0], out[1])
+        if _within(source, same) or _within(same, source):
+            raise ValueError(f"output path {output!r} overlaps input {folder!r}")
+    return output
 
 
 def _as_text(c) -> Column:
@@ -112,7 +123,7 @@ def write_sequence_file(df: DataFrame, key: str, value: str, path: str, *,
 
     ``path`` is replaced with Spark's overwrite mode holding a one-line
     manifest, and the records go to ``<path>/records``.  Values are written
-    as text (NULL as empty text) because PySpark chooses a Hadoop writable per
+    as text (NULL as empty text) because PySpark chooses a record type per
     Python value, and mixing 32- and 64-bit integers would abort the write.
     """
     guard_output(df, path, extra_inputs)

@@ -2,40 +2,39 @@
 
 A table folder holds numbered snapshots ``table/v=<n>`` and matching ledger
 parts ``ledger/v=<n>`` listing the line keys merged by version ``n``.  A
-version counts once both parts have been written completely; readers take
-the newest such version.  A merge never overwrites the snapshot it reads: it
+version counts once it is named in the small table ``commits``, which happens
+after both parts have been written; readers take the newest such version.  A merge never overwrites the snapshot it reads: it
 writes the next number, so an interrupted merge leaves the previous version
 intact and is simply repeated.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; empty while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: str, ledger_schema: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.schema, self.ledger_schema = schema, ledger_schema
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _complete(self, part: str) -> set[int]:
-        base = self._Path(f"{self.root}/{part}")
-        if not self._fs.exists(base):
-            return set()
-        done = set()
-        for status in self._fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.startswith("v=") and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                done.add(int(name[2:]))
-        return done
+
+    def _commits(self) -> list[int]:
+        return sorted(r.v for r in read_or_empty(self.spark, f"{self.root}/commits", "v int").distinct().collect())
 
     def version(self) -> int:
-        """Newest complete version, 0 when nothing has been merged."""
-        both = self._complete("table") & self._complete("ledger")
-        return max(both) if both else 0
+        """Newest committed version, 0 when nothing has been merged."""
+        return max(self._commits(), default=0)
 
     def table(self) -> DataFrame:
         v = self.version()
@@ -48,7 +47,7 @@ class VersionedTable:
         v = self.version()
         if v == 0:
             return self.spark.createDataFrame([], self.ledger_schema)
-        paths = [f"{self.root}/ledger/v={i}" for i in sorted(self._complete("ledger")) if i <= v]
+        paths = [f"{self.root}/ledger/v={i}" for i in self._commits()]
         return self.spark.read.schema(self.ledger_schema).parquet(*paths)
 
     def commit(self, table: DataFrame, merged_keys: DataFrame) -> int:
@@ -56,4 +55,5 @@ class VersionedTable:
         v = self.version() + 1
         table.write.mode("overwrite").parquet(f"{self.root}/table/v={v}")
         merged_keys.write.mode("overwrite").parquet(f"{self.root}/ledger/v={v}")
+        self.spark.range(1).selectExpr(f"{v} AS v").write.mode("append").parquet(f"{self.root}/commits")
         return v

@@ -19,13 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BATCH = "batch_id"
-
+from quarry.sources.versions import read_or_empty
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+BATCH = "batch_id"
 
 
 class BatchLog:
@@ -41,9 +37,7 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or only those of batches before ``before``."""
-        if not _exists(self.spark, self.path):
-            return self.spark.createDataFrame([], f"{self.schema}, {BATCH} bigint")
-        rows = self.spark.read.schema(f"{self.schema}, {BATCH} bigint").parquet(self.path)
+        rows = read_or_empty(self.spark, self.path, f"{self.schema}, {BATCH} bigint")
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
 

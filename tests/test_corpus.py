@@ -1,6 +1,5 @@
 """Word counts, cleaned words, pairs and the inverted index on small built tables."""
 
-import hashlib
 import os
 
 from tables import lines_of, read_text_parts, write_table
@@ -8,13 +7,15 @@ from tables import lines_of, read_text_parts, write_table
 from quarry.functions.text import clean_words, tokens
 from quarry.plans import corpus, jobs
 
-GOLDEN_TEXT = [
-    "Good Morning Good Day",
-    "Bad Morning Bad Day",
-    "Learn Hadoop Be a Good Hadoop Developer.",
-    "Hadoop is in Big demand now a days.",
+RIVER_TEXT = [
+    "The river runs, the river",
+    "bends. North of a mill",
+    "the river runs.",
+]
+RIVER_PAIRS = [
+    "The river\t1", "North of\t1", "a mill\t1", "bends North\t1", "mill the\t1", "of a\t1",
+    "river bends\t1", "river runs\t2", "runs the\t1", "the river\t2",
 ]
-GOLDEN_SHA256 = "3519548c6185c4d7173574d26ba7136044e72ba1fb220a9946d542b4d159e0c4"
 
 
 def _corpus(spark, scratch, files: dict, repeat_first=False):
@@ -61,13 +62,11 @@ def test_pairs_cross_lines_not_files(spark, scratch):
                         ("t", "caf", 1), ("x", "y", 1)]
 
 
-def test_pair_count_job_golden_output(spark, scratch):
-    d = _corpus(spark, scratch, {"/in/input.txt": GOLDEN_TEXT})
+def test_pair_count_job_output_crosses_lines(spark, scratch):
+    d = _corpus(spark, scratch, {"/in/input.txt": RIVER_TEXT})
     out = os.path.join(scratch, "pairs-out")
     jobs.pair_count_job(spark, d, out)
-    text = "".join(line + "\n" for line in read_text_parts(out))
-    assert len(text.splitlines()) == 22
-    assert hashlib.sha256(text.encode()).hexdigest() == GOLDEN_SHA256
+    assert sorted(read_text_parts(out)) == sorted(RIVER_PAIRS)
 
 
 def test_word_count_job_sorted_and_guarded(spark, scratch):
