@@ -189,7 +189,7 @@ FROM (SELECT *, nullif(regexp_extract(ip, '[^.]+'), '') AS p FROM records) GROUP
 
 def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, bytes, server errors and clients per UTC hour."""
-    return wl.hourly_traffic(records(spark, tables_dir, "ip", "ts", "bytes"))
+    return wl.hourly_traffic(records(spark, tables_dir, "ip", "ts", "status", "bytes"))
 
 
 HOURLY_TRAFFIC_SQL = _SQL_RECORDS + """
@@ -200,7 +200,7 @@ FROM records WHERE ts IS NOT NULL GROUP BY 1"""
 
 def hourly_request_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours more than three population SDs from the mean hourly volume."""
-    return wl.hourly_anomalies(wl.hourly_traffic(records(spark, tables_dir, "ip", "ts", "bytes")))
+    return wl.hourly_anomalies(wl.hourly_traffic(records(spark, tables_dir, "ip", "ts", "status", "bytes")))
 
 
 HOURLY_REQUEST_ANOMALIES_SQL = _SQL_RECORDS + """,
@@ -242,7 +242,7 @@ _SQL_PATH = "CASE WHEN strpos(request, ' ') > 0 THEN split_part(request, ' ', 2)
 
 def top_paths(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most requested paths with clients and bytes."""
-    per_path = wl.path_traffic(records(spark, tables_dir, "request", "bytes"))
+    per_path = wl.path_traffic(records(spark, tables_dir, "ip", "request", "bytes"))
     return tx.top_by_count(per_path, k, "requests", ["path"]).select("rank", "path", "requests", "clients", "bytes")
 
 
@@ -254,7 +254,7 @@ SELECT * FROM (SELECT row_number() OVER (ORDER BY requests DESC, path)::INT AS r
 
 def not_found_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths answered with 404, with request and client counts."""
-    return wl.not_found_paths(records(spark, tables_dir, "request", "status"))
+    return wl.not_found_paths(records(spark, tables_dir, "ip", "request", "status"))
 
 
 NOT_FOUND_PATHS_SQL = _SQL_RECORDS + f"""
