@@ -28,7 +28,6 @@ from quarry.functions.weblog import (
     utc_day,
     utc_hour,
 )
-from quarry.operators.joins import join_small
 
 RECORD_COLUMNS = ["log_file", "line_no", "ip", "ts_raw", "ts", "request", "status", "bytes"]
 
@@ -163,7 +162,7 @@ def client_shards(records: DataFrame, n: int) -> DataFrame:
 def with_location(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``prefix`` and ``location`` from an exact-prefix lookup (left join)."""
     keyed = records.withColumn("prefix", first_token("ip"))
-    return join_small(keyed, lookup.select("prefix", "location"), "prefix", "left")
+    return keyed.join(lookup.select("prefix", "location"), "prefix", "left")
 
 
 def traffic_summary(records: DataFrame, keys: list, errors: bool = False) -> DataFrame:
