@@ -22,8 +22,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int, *,
     named = (labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull())
              .select(F.col(id_column).alias("id"), F.col(label).alias("label")))
     counts = named.groupBy("label").agg(F.count("*").alias("_n"))
-    # The hash thins each label to about twice the bound before the exact cut.
-    thinned = (named.join(counts, "label")
+    # The hash thins each label to about twice the bound before the exact cut.  The counts have one row
+    # for each label, of which a model holds far larger tables, so they are sent to where the rows are.
+    thinned = (named.join(F.broadcast(counts), "label")
                .where(F.pmod(order, F.lit(1 << 30)) * F.col("_n") <= F.lit(float((1 << 31) * most))).drop("_n").distinct())
     place = F.row_number().over(Window.partitionBy("label").orderBy(order, "id"))
     chosen = thinned.withColumn("_place", place).where(F.col("_place") <= most).select("id", "label")
