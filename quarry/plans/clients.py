@@ -67,31 +67,43 @@ def client_behaviour_clusters(spark: SparkSession, tables_dir: str, k: int = 6)
     return cl.behaviour_clusters(features, k)
 
 
-FORECAST_WINDOW_DAYS = 7
+# Days after which a day's traffic counts half as much for the forecast.
+HALF_LIFE_DAYS = 7.0
 
 
-def request_volume_forecast(spark: SparkSession, tables_dir: str,
-                            window_days: int = FORECAST_WINDOW_DAYS) -> DataFrame:
-    """``location, hour, forecast_requests`` for each UTC hour of the next day.
+def next_day_requests(records: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """``location, hour, forecast_requests`` for each UTC hour of the day after the last day of ``records``.
 
-    Seasonal average: the forecast for hour ``h`` of the day after the last
-    observed day is the mean number of requests at hour ``h`` over the last
-    ``window_days`` days, an hour without requests counting as zero.  Records
-    without a matching prefix get the location ``unknown``.
+    The forecast for an hour of the day is the mean of that hour's requests
+    over all days so far, recent days weighing more and an hour without
+    requests counting as zero.  The last day is the latest with at least a
+    tenth of the usual day's traffic, so a few records with a wrong date do
+    not move it.  Every location gets a forecast, and records without one
+    count for ``unknown``.
     """
-    recs = wl.with_location(weblog.records(spark, tables_dir, "ip", "ts").where(F.col("ts").isNotNull()),
-                            tables.ip_locations(spark, tables_dir))
-    hourly = (recs.select(F.coalesce("location", F.lit("unknown")).alias("location"),
-                          utc_day("ts").alias("day"),
-                          F.floor(F.pmod(F.unix_seconds("ts"), F.lit(86400)) / 3600).cast("int").alias("h"))
+    hourly = (records.where(F.col("ts").isNotNull())
+              .select(F.coalesce("location", F.lit("unknown")).alias("location"), utc_day("ts").alias("day"),
+                      F.floor(F.pmod(F.unix_seconds("ts"), F.lit(86400)) / 3600).cast("int").alias("h"))
               .groupBy("location", "day", "h").agg(F.count("*").alias("requests")))
-    last_day = hourly.agg(F.max("day")).scalar()
-    recent = hourly.where(F.col("day") > F.date_sub(last_day, window_days))
-    grid = recent.select("location").distinct().select(
+    hourly = Stage(records.sparkSession, "hourly-requests").write(hourly)
+    days = hourly.groupBy("day").agg(F.sum("requests").alias("n"))
+    usual = days.agg(F.percentile("n", F.lit(0.5), F.col("n"))).scalar()
+    span = days.where(F.col("n") >= usual / 10).agg(
+        F.max("day").alias("last"), (F.date_diff(F.max("day"), F.min("day")) + 1).alias("days")).first()
+    fade = 0.5 ** (1 / half_life_days)
+    weights = (1 - fade ** (span.days or 1)) / (1 - fade)
+    last = F.lit(span.last).cast("date")
+    sums = hourly.where(F.col("day") <= last).groupBy("location", "h").agg(
+        F.sum(F.col("requests") * F.pow(F.lit(fade), F.date_diff(last, "day"))).alias("_s"))
+    grid = hourly.select("location").distinct().select(
         "location", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
-    sums = recent.groupBy("location", "h").agg(F.sum("requests").alias("_s"))
-    next_day = F.unix_date(F.date_add(last_day, 1)).cast("bigint")
+    next_day = F.unix_date(F.date_add(last, 1)).cast("bigint")
     return (grid.join(sums, ["location", "h"], "left")
-            .select("location",
-                    F.timestamp_seconds(next_day * 86400 + F.col("h") * 3600).alias("hour"),
-                    (F.coalesce("_s", F.lit(0)) / window_days).cast("double").alias("forecast_requests")))
+            .select("location", F.timestamp_seconds(next_day * 86400 + F.col("h") * 3600).alias("hour"),
+                    (F.coalesce("_s", F.lit(0.0)) / weights).alias("forecast_requests")))
+
+
+def request_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests to expect per location in each UTC hour of the next day, from all past traffic."""
+    records = weblog.records(spark, tables_dir, "ip", "ts")
+    return next_day_requests(wl.with_location(records, tables.ip_locations(spark, tables_dir)))
