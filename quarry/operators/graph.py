@@ -217,9 +217,12 @@ def co_citation_pairs(edges: DataFrame, heavy_threshold: int = 1024) -> DataFram
       intersection of two heavy sets, which a join of heavy memberships on the
       cited patent produces, and only such pairs are expanded.
     """
-    sets = simple_pairs(edges).select(F.col("src").alias("s"), F.col("dst").alias("c"))
-    sizes = sets.groupBy("s").agg(F.count("*").alias("_k"))
     fixed = Stage(edges.sparkSession, "co-citation")
+    cited = fixed.write(simple_pairs(edges).select(F.col("src").alias("s"), F.col("dst").alias("c")))
+    # A patent that one other cites is in no pair with two.
+    again = cited.groupBy("c").agg(F.count("*").alias("_citing")).where(F.col("_citing") > 1)
+    sets = cited.join(again, "c", "left_semi")
+    sizes = sets.groupBy("s").agg(F.count("*").alias("_k"))
     tagged = fixed.write(sets.join(sizes, "s").withColumn("_heavy", F.col("_k") > heavy_threshold).drop("_k"))
     light = tagged.where(~F.col("_heavy")).select("s", "c")
     heavy = fixed.write(tagged.where("_heavy").select(F.col("s").alias("h"), "c"))
