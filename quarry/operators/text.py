@@ -133,6 +133,30 @@ def all_words_search(lines: DataFrame, query_words, doc: str = "doc") -> DataFra
             .where(F.col("_hits") == len(words)).select(doc))
 
 
+def ranked_search(lines: DataFrame, queries, k: int = 10, doc: str = "doc") -> DataFrame:
+    """``query, rank, doc, score``: the ``k`` best documents for each text of ``queries`` by BM25.
+
+    A document scores for every distinct token that it shares with the query,
+    more for rare tokens and for tokens that are frequent in a short document.
+    Equal scores are ranked by document.  Only tokens of the queries are
+    counted; the other tokens just add to a document's length.
+    """
+    asked = (lines.sparkSession.createDataFrame([(q,) for q in sorted(set(queries))], "query string")
+             .select("query", F.explode(F.array_distinct(tokens("query"))).alias("word")))
+    lengths = (lines.groupBy(doc).agg(F.sum(F.size(tokens("line"))).alias("_length")).where(F.col("_length") > 0))
+    totals = lengths.agg(F.count("*").alias("n"), F.avg("_length").alias("mean"))
+    n_docs, mean = totals.select("n").scalar(), totals.select("mean").scalar()
+    tf = (explode_tokens(lines, keep=(doc,)).join(asked.select("word").distinct(), "word")
+          .groupBy(doc, "word").agg(F.count("*").alias("_tf")))
+    rarity = tf.groupBy("word").agg(F.count("*").alias("_df")).select(
+        "word", F.log(1 + (n_docs - F.col("_df") + 0.5) / (F.col("_df") + 0.5)).alias("_rarity"))
+    weight = 2.2 * F.col("_tf") / (F.col("_tf") + 1.2 * (0.25 + 0.75 * F.col("_length") / mean))
+    scored = (tf.join(rarity, "word").join(lengths, doc).join(asked, "word")
+              .groupBy("query", doc).agg(F.sum(F.col("_rarity") * weight).alias("score")))
+    best = top_per_group(scored, ["query"], k, [F.round("score", 9).desc(), F.col(doc).asc()])
+    return best.select("query", "rank", doc, "score")
+
+
 def token_length_histogram(lines: DataFrame) -> DataFrame:
     """``length, n``: token occurrences per length in code points."""
     return (explode_tokens(lines)

@@ -245,6 +245,14 @@ def sort_log(records: DataFrame, chronological: bool = False, partitions: int |
 SESSION_GAP_SECONDS = 1800
 
 
+def _numbered_sessions(blocks: DataFrame, gap: int) -> DataFrame:
+    """``blocks`` of each client with the number ``_sid`` of their session."""
+    w = Window.partitionBy("ip").orderBy("_blk")
+    gap_before = F.unix_seconds("_start") - F.unix_seconds(F.lag("_end").over(w))
+    starts = blocks.withColumn("_new", F.coalesce((gap_before > gap).cast("int"), F.lit(1)))
+    return starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def client_sessions(records: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per client: maximal runs with no idle gap above ``gap`` seconds.
 
@@ -259,16 +267,65 @@ def client_sessions(records: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataF
               .groupBy("ip", F.floor(secs / gap).alias("_blk"))
               .agg(F.min("ts").alias("_start"), F.max("ts").alias("_end"),
                    F.count("*").alias("_n"), F.sum("bytes").alias("_bytes")))
-    w = Window.partitionBy("ip").orderBy("_blk")
-    gap_before = F.unix_seconds("_start") - F.unix_seconds(F.lag("_end").over(w))
-    starts = blocks.withColumn("_new", F.coalesce((gap_before > gap).cast("int"), F.lit(1)))
-    numbered = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    numbered = _numbered_sessions(blocks, gap)
     return (numbered.groupBy("ip", "_sid").agg(
         F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
         F.sum("_n").alias("requests"), F.sum("_bytes").alias("bytes"))
         .select("ip", "session_start", "session_end", "requests", "bytes"))
 
 
+def session_page_flow(records: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``from_path, to_path, n, clients``: which path follows which within sessions.
+
+    ``from_path`` is NULL where a session starts and ``to_path`` where it ends.
+    Records without a path are left out once sessions are formed.  Steps are
+    found within blocks of ``gap`` seconds of a client, which never span two
+    sessions, and then from each block to the next one of its session, so a
+    long session is not sorted in one piece.
+    """
+    visits = records.where(F.col("ts").isNotNull()).select(
+        "ip", "ts", F.floor(F.unix_seconds("ts") / gap).alias("_blk"),
+        F.struct("ts", "log_file", "line_no").alias("_at"), request_path("request").alias("path"))
+    seen = F.when(F.col("path").isNotNull(), F.col("_at"))
+    blocks = visits.groupBy("ip", "_blk").agg(
+        F.min("ts").alias("_start"), F.max("ts").alias("_end"),
+        F.min_by("path", seen).alias("_first"), F.max_by("path", seen).alias("_last"))
+    blocks = _numbered_sessions(blocks, gap).where(F.col("_first").isNotNull())
+    in_session = Window.partitionBy("ip", "_sid").orderBy("_blk")
+    between = blocks.select("ip", F.lag("_last").over(in_session).alias("from_path"), F.col("_first").alias("to_path"),
+                            "_last", F.lead("_first").over(in_session).alias("_next"))
+    ends = between.where(F.col("_next").isNull()).select("ip", F.col("_last").alias("from_path"),
+                                                         F.lit(None).cast("string").alias("to_path"))
+    in_block = Window.partitionBy("ip", "_blk").orderBy("_at")
+    within = (visits.where(F.col("path").isNotNull())
+              .select("ip", F.col("path").alias("from_path"), F.lead("path").over(in_block).alias("to_path"))
+              .where(F.col("to_path").isNotNull()))
+    steps = within.unionByName(between.select("ip", "from_path", "to_path")).unionByName(ends)
+    per_client = steps.groupBy("from_path", "to_path", "ip").agg(F.count("*").alias("_n"))
+    return per_client.groupBy("from_path", "to_path").agg(F.sum("_n").alias("n"), F.count("*").alias("clients"))
+
+
+def peak_open_sessions(sessions: DataFrame) -> DataFrame:
+    """``hour, peak, peak_at``: most sessions open in one second of each UTC hour, and the first such second.
+
+    A session counts from its first to its last second in every hour that it
+    touches.  Openings and closings are summed per second before they are put
+    in order, so an hour has at most 3,600 rows to go through.
+    """
+    hour = F.explode(F.sequence(F.floor(F.col("_from") / 3600), F.floor(F.col("_to") / 3600))).alias("_hour")
+    touched = (sessions.select(F.unix_seconds("session_start").alias("_from"), F.unix_seconds("session_end").alias("_to"))
+               .select("_from", "_to", hour))
+    changes = F.array(F.struct(F.greatest("_from", F.col("_hour") * 3600).alias("_at"), F.lit(1).alias("_n")),
+                      F.struct((F.col("_to") + 1).alias("_at"), F.lit(-1).alias("_n")))
+    seconds = (touched.select("_hour", F.inline(changes)).where(F.col("_at") < (F.col("_hour") + 1) * 3600)
+               .groupBy("_hour", "_at").agg(F.sum("_n").alias("_n")))
+    is_open = F.sum("_n").over(Window.partitionBy("_hour").orderBy("_at"))
+    most = (seconds.select("_hour", F.struct(is_open.alias("n"), (-F.col("_at")).alias("before")).alias("_open"))
+            .groupBy("_hour").agg(F.max("_open").alias("_most")))
+    return most.select(F.timestamp_seconds(F.col("_hour") * 3600).alias("hour"), F.col("_most.n").alias("peak"),
+                       F.timestamp_seconds(-F.col("_most.before")).alias("peak_at"))
+
+
 def session_length_histogram(sessions: DataFrame) -> DataFrame:
     """``minutes, sessions, requests``: sessions per whole minute of duration."""
     minutes = F.floor((F.unix_seconds("session_end") - F.unix_seconds("session_start")) / 60).cast("bigint")

@@ -185,6 +185,27 @@ SELECT * FROM (SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY score DE
   word, tf, score FROM s) WHERE rank <= 10"""
 
 
+SEARCH_TEXTS = ("car jeep suv", "the car", "Car of 3.14")
+
+
+def ranked_document_search(spark: SparkSession, tables_dir: str, queries=SEARCH_TEXTS) -> DataFrame:
+    """The ten best matching documents for each of a batch of free-text queries."""
+    return tx.ranked_search(corpus_docs(spark, tables_dir), queries)
+
+
+RANKED_DOCUMENT_SEARCH_SQL = _SQL_LINES + """,
+tf AS (SELECT doc, word, count(*) AS tf FROM toks GROUP BY 1, 2),
+l AS (SELECT doc, sum(tf) AS len FROM tf GROUP BY doc),
+n AS (SELECT count(*) AS n, avg(len) AS mean FROM l),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+q AS (SELECT query, unnest(string_split(query, ' ')) AS word
+      FROM (VALUES ('car jeep suv'), ('the car'), ('Car of 3.14')) v(query)),
+s AS (SELECT query, doc, sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len / mean))) AS score
+      FROM q JOIN tf USING (word) JOIN df USING (word) JOIN l USING (doc), n GROUP BY 1, 2)
+SELECT * FROM (SELECT query, row_number() OVER (PARTITION BY query ORDER BY round(score, 9) DESC, doc)::INT AS rank,
+  doc, score FROM s) WHERE rank <= 10"""
+
+
 # --- cleaned words and pairs ---------------------------------------------------
 
 def clean_word_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -433,3 +433,34 @@ def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 SESSION_LENGTH_HISTOGRAM_SQL = _SQL_SESSIONS + """
 SELECT floor((epoch(session_end) - epoch(session_start)) / 60)::BIGINT AS minutes, count(*)::BIGINT AS sessions,
   sum(requests)::BIGINT AS requests FROM sessions GROUP BY 1"""
+
+
+def session_page_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where sessions start, which path follows which, and where they end."""
+    return wl.session_page_flow(records(spark, tables_dir, "ip", "ts", "request"))
+
+
+SESSION_PAGE_FLOW_SQL = _SQL_RECORDS + f""",
+o AS (SELECT ip, ts, log_file, line_no, {_SQL_PATH} AS path,
+        CASE WHEN epoch(ts) - epoch(lag(ts) OVER w) <= 1800 THEN 0 ELSE 1 END AS s
+      FROM records WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY ip ORDER BY ts, log_file, line_no)),
+g AS (SELECT *, sum(s) OVER (PARTITION BY ip ORDER BY ts, log_file, line_no ROWS UNBOUNDED PRECEDING) AS sid FROM o),
+f AS (SELECT ip, path, lag(path) OVER v AS before, lead(path) OVER v AS after FROM g WHERE path IS NOT NULL
+      WINDOW v AS (PARTITION BY ip, sid ORDER BY ts, log_file, line_no)),
+steps AS (SELECT ip, before AS from_path, path AS to_path FROM f
+          UNION ALL SELECT ip, path, NULL FROM f WHERE after IS NULL)
+SELECT from_path, to_path, count(*)::BIGINT AS n, count(DISTINCT ip)::BIGINT AS clients FROM steps GROUP BY 1, 2"""
+
+
+def peak_open_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most sessions open at the same moment in each UTC hour, for capacity planning."""
+    return wl.peak_open_sessions(wl.client_sessions(records(spark, tables_dir, "ip", "ts", "bytes")))
+
+
+PEAK_OPEN_SESSIONS_SQL = _SQL_SESSIONS + """,
+h AS (SELECT epoch(session_start)::BIGINT AS a, epoch(session_end)::BIGINT AS b,
+        unnest(generate_series(epoch(session_start)::BIGINT // 3600, epoch(session_end)::BIGINT // 3600)) AS h FROM sessions),
+c AS (SELECT DISTINCT h, greatest(a, h * 3600) AS t FROM h),
+n AS (SELECT c.h, t, count(*) AS peak FROM c JOIN h ON h.h = c.h AND h.a <= t AND h.b >= t GROUP BY 1, 2)
+SELECT to_timestamp(h * 3600) AS hour, peak::BIGINT AS peak, to_timestamp(t) AS peak_at FROM n
+QUALIFY row_number() OVER (PARTITION BY h ORDER BY peak DESC, t) = 1"""
