@@ -9,6 +9,10 @@ least, so looking up blocks finds every pair within that radius.  A hit counts
 only if the document's words at that place hold enough of the item's five-word
 shingles, weighed by how rare they are among the items.
 
+Edits scattered over a long item can touch all of its windows.  So documents are
+also searched for the item's rarest shingles, as many as together weigh more
+than a copy may lack: a copy that holds enough of the item holds one of them.
+
 Documents are scanned in place and never shuffled.  Items travel to the tasks
 in lots of bounded size, with one scan for each lot.
 """
@@ -75,9 +79,12 @@ def item_windows(words: int) -> list[tuple[int, int]]:
 
 
 class ItemIndex:
-    """Fingerprints of items by window length and block, and their weighted shingles."""
+    """Fingerprints of items by window length and block, their weighted shingles, and the rarest of these.
+
+    Copies with at least the share ``least`` of an item's shingles can be found.
+    """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, least: float):
         words, at = word_hashes(texts, fold_case=True)
         shingles, cuts = shingle_hashes(words, at, SHINGLE_WORDS)
         self.sizes = np.diff(at)
@@ -85,6 +92,13 @@ class ItemIndex:
         values, df = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
         weight = np.log(1 + len(texts) / df)
         self.shingles = [(s, weight[np.searchsorted(values, s)]) for s in sets]
+        seeds = [np.zeros((3, 0), np.uint64)]
+        for item, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            offset = np.flatnonzero(np.isin(shingles[a:b], self._rarest(item, least)))
+            seeds.append(np.stack([shingles[a:b][offset], np.full(len(offset), item, np.uint64), offset.astype(np.uint64)]))
+        seeds = np.concatenate(seeds, axis=1)
+        seeds = seeds[:, np.argsort(seeds[0], kind="stable")]
+        self.seeds = seeds[0], seeds[1].astype(np.int64), seeds[2].astype(np.int64)
         rows: dict[int, list[tuple[int, int, int]]] = {}
         for item, (a, b) in enumerate(zip(at[:-1], at[1:])):
             if a < b:
@@ -101,9 +115,26 @@ class ItemIndex:
                 blocks.append((order, np.searchsorted(block[order], np.arange(65537))))
             self.lengths[length] = item, offset, prints, blocks
 
+    def _rarest(self, item: int, least: float) -> np.ndarray:
+        """The item's rarest shingles, of which every text with the share ``least`` holds one."""
+        shingles, weight = self.shingles[item]
+        order = np.argsort(-weight, kind="stable")
+        # Rounding must not end the list too early.
+        enough = np.cumsum(weight[order]) > (1 - least + 1e-9) * weight.sum()
+        return shingles[order[:int(np.argmax(enough)) + 1 if enough.any() else len(order)]]
+
     def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct ``(item, first word)`` of every window within ``RADIUS`` bits of one of an item's."""
-        hashes, found = WindowHashes(words), [np.zeros((0, 2), np.int64)]
+        """Distinct ``(item, first word)`` of every place with one of an item's rarest shingles or a window like its own.
+
+        Windows are alike within ``RADIUS`` bits.
+        """
+        shingles, _ = shingle_hashes(words, np.array([0, len(words)]), SHINGLE_WORDS)
+        known, item, offset = self.seeds
+        first = np.searchsorted(known, shingles)
+        position = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == shingles) if len(known) else np.zeros(0, np.int64)
+        first, n = first[position], np.searchsorted(known, shingles[position], "right") - first[position]
+        row = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        hashes, found = WindowHashes(words), [np.stack([item[row], np.repeat(position, n) - offset[row]], axis=1)]
         for length, (item, offset, prints, blocks) in self.lengths.items():
             here = hashes.of_length(length)
             for k, (order, first) in enumerate(blocks):
@@ -139,14 +170,15 @@ def best_places(index: ItemIndex, texts: pa.Array, least: float) -> dict[tuple[i
     return best
 
 
-def _lots(benchmark: DataFrame, item_column: str) -> Iterator[tuple[list, object]]:
+def _lots(benchmark: DataFrame, item_column: str, least: float) -> Iterator[tuple[list, object]]:
     """Item numbers and the broadcast index of each lot of items."""
     items = benchmark.select(F.col(item_column).cast("bigint").alias("item"), F.col("text")).where(
         F.rlike("text", F.lit(r"[^\x20\x09-\x0D]"))).distinct()
     lots = max(1, -(-items.count() // ITEMS_PER_LOT))
     for lot in range(lots):
         held = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(lots)) == lot).orderBy("item", "text").toArrow()
-        yield held["item"].to_pylist(), benchmark.sparkSession.sparkContext.broadcast(ItemIndex(held["text"].combine_chunks()))
+        yield held["item"].to_pylist(), benchmark.sparkSession.sparkContext.broadcast(
+            ItemIndex(held["text"].combine_chunks(), least))
 
 
 def _search(index, items: list, least: float):
@@ -173,7 +205,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, least: float
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = f"id {docs.schema[id_column].dataType.simpleString()}, item_id bigint, share double, first_word bigint"
-    found = [texts.mapInArrow(_search(index, items, least), schema) for items, index in _lots(benchmark, item_column)]
+    found = [texts.mapInArrow(_search(index, items, least), schema) for items, index in _lots(benchmark, item_column, least)]
     return reduce(DataFrame.unionAll, found)
 
 
@@ -187,6 +219,6 @@ def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, least: flo
             return mask
         return free
 
-    for _, index in _lots(benchmark, item_column):
+    for _, index in _lots(benchmark, item_column, least):
         docs = keep_rows(docs, text_column, clean(index))
     return docs

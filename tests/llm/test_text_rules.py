@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -53,3 +54,23 @@ def test_benchmark_items_are_found_and_clean_texts_stay(spark, documents, prose)
     kept = without_benchmark_items(documents(texts), benchmark)
     assert kept.columns == documents([]).columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 9]
+
+
+def test_scattered_edits_do_not_hide_long_benchmark_items(spark, documents, prose):
+    items = [prose(600 + k, n) for k, n in enumerate([200] * 40 + [1000] * 40)]
+    texts, draw = [], random.Random(3)
+    for item in items:
+        words = item.split()
+        for k in draw.sample(range(len(words)), len(words) * 35 // 1000):
+            words[k] = "edited"
+        texts.append(f"{prose(6, 40)} {' '.join(words)} {prose(7, 40)}")
+    # One word in 30 leaves 0.83 of the shingles, and no long stretch.
+    texts.append(" ".join("edited" if k % 30 == 29 else w for k, w in enumerate(items[40].split())))
+    held = []
+    for text, item in zip(texts, [*items, items[40]]):
+        grams = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (text.split(), item.split())]
+        held.append(len(grams[0] & grams[1]) >= 0.81 * len(grams[1]))
+    assert sum(held) > 60 and held[-1]
+    found = find_benchmark_items(documents(texts), spark.createDataFrame([*enumerate(items)], "item_id int, text string")).collect()
+    expected = {(k, k if k < 80 else 40) for k, enough in enumerate(held) if enough}
+    assert expected <= {(r.id, r.item_id) for r in found}
