@@ -149,7 +149,7 @@ class ItemIndex:
 
     def share(self, item: int, words: np.ndarray) -> float:
         """Weight of the item's shingles that ``words`` hold, relative to all of the item's."""
-        held, _ = shingle_hashes(words, np.array([0, len(words)]), min(SHINGLE_WORDS, int(self.sizes[item])))
+        held, _ = shingle_hashes(words, np.array([0, len(words)]), SHINGLE_WORDS)
         shingles, weight = self.shingles[item]
         return float(weight[np.isin(shingles, held)].sum() / weight.sum())
 
@@ -201,7 +201,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, least: float
 
     ``share`` is the weight of the item's shingles found at its best place, and
     ``first_word`` the earliest such place.  Letters A-Z count as a-z.  Null, empty and
-    blank texts hold nothing, and such items are held by none.
+    blank texts hold nothing, and such items are held by none.  An item of fewer than
+    ``SHINGLE_WORDS`` words is held by every text that has just these words in a row.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = f"id {docs.schema[id_column].dataType.simpleString()}, item_id bigint, share double, first_word bigint"

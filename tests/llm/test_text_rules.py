@@ -74,3 +74,10 @@ def test_scattered_edits_do_not_hide_long_benchmark_items(spark, documents, pros
     found = find_benchmark_items(documents(texts), spark.createDataFrame([*enumerate(items)], "item_id int, text string")).collect()
     expected = {(k, k if k < 80 else 40) for k, enough in enumerate(held) if enough}
     assert expected <= {(r.id, r.item_id) for r in found}
+
+
+def test_benchmark_items_of_a_few_words_are_found(spark, documents):
+    benchmark = spark.createDataFrame([(1, "Zebra"), (2, "two words"), (3, "just three words"), (4, "all of four words")], "item_id int, text string")
+    texts = ["a zebra ran", "here are two words", "just three words", "not all of four words here", "two other words", "all of the four words"]
+    found = find_benchmark_items(documents(texts), benchmark).collect()
+    assert {(r.id, r.item_id, r.first_word) for r in found} == {(0, 1, 1), (1, 2, 2), (2, 3, 0), (3, 4, 1)}
