@@ -9,8 +9,10 @@ address tells.
 
 Different values must not meet in one surrogate, and no surrogate may be a
 value that occurs.  All distinct values are checked for that with joins, and
-those that clash draw again until none does.  Only values that drew more than
-once have to be looked up when texts are rewritten.
+those that clash draw again until none does.  Names and e-mail addresses get
+longer surrogates then, so that there are always more of these than values.
+Only values that drew more than once have to be looked up when texts are
+rewritten.
 """
 
 from __future__ import annotations
@@ -121,10 +123,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         local, domain = value.rsplit("@", 1)
         host, top = domain.rsplit(".", 1)
         swap = lambda part: "".join(str(draw(10)) if c.isdigit() else chr(97 + draw(26)) if c.isalpha() else c for c in part)
-        return f"{swap(local)}@{swap(host)}.{top}"
+        longer = "".join(chr(97 + draw(26)) for _ in range(attempt // 4))  # most find a free one of their own length
+        return f"{swap(local)}{longer}@{swap(host)}.{top}"
     gender, name = value.split(":", 1)
     consonants, vowels, endings = SCRIPTS["cyrillic" if "Ѐ" <= name[0] <= "ӿ" else "latin"]
-    syllables = "".join(consonants[draw(len(consonants))] + vowels[draw(len(vowels))] for _ in range(max(2, len(name) // 2 - 1)))
+    syllables = "".join(consonants[draw(len(consonants))] + vowels[draw(len(vowels))] for _ in range(max(2, len(name) // 2 - 1) + attempt))
     last = syllables[:-1] + endings[gender]
     return f"{gender}:{last.capitalize()}"
 

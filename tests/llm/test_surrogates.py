@@ -29,3 +29,14 @@ def test_no_two_values_share_a_surrogate(spark):
     assert len({r.drawn for r in drawn}) == len(values) == len(drawn)
     assert not {r.drawn for r in drawn} & {v for _, v in values}
     assert max(r.attempt for r in drawn) > 0
+
+
+def test_short_values_never_run_out_of_surrogates(spark):
+    # All names and addresses are made up for the test.
+    names = [("name", f"{gender}:{a}{b}{c}") for gender, first, rest in (("m", "BDFGKLMNPRST", "aeioudglmnrst"), ("f", "БВГДЗКЛМНПРС", "аеиоубгдлмнрс"))
+             for a in first for b in rest for c in rest]  # 2,028 of each
+    mails = [("email", f"{a}@{b}.org") for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
+    values = names + mails
+    drawn = distinct_surrogates(spark.createDataFrame(values, "kind string, value string"), KEY).collect()
+    assert len({(r.kind, r.drawn) for r in drawn}) == len(values) == len(drawn)
+    assert not {r.drawn for r in drawn} & {v for _, v in values}
