@@ -39,7 +39,16 @@ ADDRESS_FORMS = {
     "Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Господин": "m",
     "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Señora": "f", "Госпожа": "f",
 }
-_NAMED = re.compile(rf"\b({'|'.join(sorted(ADDRESS_FORMS, key=len, reverse=True))})\.? ((?:[^\W\d_]+[ -]?){{1,3}})")
+# Lower-case words within names, and those that only follow another such word: alone, they mostly go on with the sentence.
+PARTICLES = {"af", "al", "av", "bin", "da", "de", "del", "della", "di", "dos", "du", "ibn", "ten", "ter", "van", "von", "y"}
+LATER_PARTICLES = {"dem", "den", "der", "la", "las", "le", "los", "und", "zu"}
+TITLES = {"Dr", "Prof", "St"}
+# A name is only looked at, so that a form of address within reach of it is found too.
+_NAMED = re.compile(
+    rf"\b({'|'.join(sorted(ADDRESS_FORMS, key=len, reverse=True))})\.? "
+    rf"(?=((?:(?:(?:{'|'.join(sorted(TITLES))}|[^\W\d_])\.|(?:[^\W\d_]['’])?[^\W\d_]+)[ -]?){{1,9}}))")
+# Capital parts of a name.
+MOST_PARTS = 3
 # Consonants and vowels of surrogate names, and the ending by gender.
 SCRIPTS = {
     "latin": ("bdfgklmnprstvz", "aeiou", {"m": "on", "f": "ia"}),
@@ -47,15 +56,32 @@ SCRIPTS = {
 }
 
 
+def _parts_of(name: str) -> list[str]:
+    """The parts of the name that ``name`` begins with, without particles, titles and initials."""
+    parts, articles, after_particle = [], [], False
+    for part in re.split(r"[ -]", name):
+        if part in PARTICLES or after_particle and part in LATER_PARTICLES:
+            after_particle = True
+            continue
+        after_particle = False
+        if part.endswith(".") or part in TITLES:
+            continue
+        part = re.sub("^[dl]['’]", "", part)
+        if not part[:1].isupper() or part in ADDRESS_FORMS or len(parts) == MOST_PARTS:  # the name has ended
+            break
+        if len(part) == 2 and part.lower() in PARTICLES | LATER_PARTICLES:
+            articles.append(part)
+        elif len(part) > 1:
+            parts.append(part)
+    return parts or articles  # "Le Pen" is found by "Pen", and "Le" alone is a name
+
+
 def _name_parts(text: str) -> dict[str, str]:
     """Parts of the names in a text, with their genders."""
     parts: dict[str, str] = {}
     for m in _NAMED.finditer(text):
-        for part in re.split(r"[ -]", m[2]):
-            if not part[:1].isupper():  # the name has ended
-                break
-            if len(part) > 2:
-                parts.setdefault(part, ADDRESS_FORMS[m[1]])
+        for part in _parts_of(m[2]):
+            parts.setdefault(part, ADDRESS_FORMS[m[1]])
     return parts
 
 

@@ -40,3 +40,16 @@ def test_short_values_never_run_out_of_surrogates(spark):
     drawn = distinct_surrogates(spark.createDataFrame(values, "kind string, value string"), KEY).collect()
     assert len({(r.kind, r.drawn) for r in drawn}) == len(values) == len(drawn)
     assert not {r.drawn for r in drawn} & {v for _, v in values}
+
+
+def test_names_with_particles_and_short_names_are_found():
+    # All persons are made up for the test.
+    names = {
+        "Frau von Braun kam": ["Braun"], "Mr van der Berg": ["Berg"], "Señor de la Cruz": ["Cruz"], "Mr Li said": ["Li"], "Ms Wu.": ["Wu"],
+        "Mr Jan van den Berg": ["Jan", "Berg"], "Herr von und zu Stein": ["Stein"], "Madame Le Pennec": ["Pennec"], "Mr Le said": ["Le"],
+        "Frau Dr. Weber": ["Weber"], "Mr J. Smith's car": ["Smith"], "Ms O'Neill": ["O'Neill"], "Monsieur d'Aubigny": ["Aubigny"],
+        "Herr Braun und Frau Weber": ["Braun", "Weber"], "Mr and Mrs Smith": ["Smith"], "Mr Li. The end": ["Li"],
+        "weil Herr Braun den Vertrag las": ["Braun"], "die Frau zu Hause": [],
+    }
+    for text, expected in names.items():
+        assert [text[start:end] for start, end, _, _ in find_entities(text)] == expected, text
