@@ -3,6 +3,8 @@
 Known formats are assignments of passwords and tokens, access key ids and long
 runs of hexadecimal digits.  Other secrets show in a byte-pair vocabulary:
 language needs few tokens for its characters, a random string needs many.
+Words joined to a random string, as in a path, would hide it, so the pieces
+between separators are judged too.
 Strings of digests and identifiers, which are random but no secrets, are left
 out.
 """
@@ -26,7 +28,10 @@ _ASSIGN = re.compile(
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_STRING = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+SHORTEST = 16
+_STRING = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}")
+# Pieces of a string; an identifier in the form of a UUID is one.
+_PIECE = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])|[A-Za-z0-9]+")
 # A random string mixes at least two of these.
 _MIXTURE = (re.compile(r"[0-9]"), re.compile(r"[A-Z]"), re.compile(r"[a-z]"))
 # Digests of the usual lengths, UUIDs, and numbers with separators.
@@ -39,6 +44,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CHARACTERS_PER_TOKEN = 1.75
 
 
+def _is_mixed(text: str) -> bool:
+    return sum(bool(kind.search(text)) for kind in _MIXTURE) > 1
+
+
 class Scanner:
     """Finds secrets in texts; ``ranks`` is the content of a tiktoken rank file."""
 
@@ -47,9 +56,24 @@ class Scanner:
         merges = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
         self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={}).encode_ordinary
 
-    def _is_random(self, text: str) -> bool:
-        return (sum(bool(kind.search(text)) for kind in _MIXTURE) > 1 and not _KNOWN.fullmatch(text)
-                and len(text) < CHARACTERS_PER_TOKEN * len(self._encode(text)))
+    def _is_dense(self, text: str) -> bool:
+        return len(text) < CHARACTERS_PER_TOKEN * len(self._encode(text))
+
+    def _random_parts(self, text: str) -> list[tuple[int, int]]:
+        """``(start, end)`` of the random strings in ``text``: all of it, or else stretches of its pieces."""
+        if not _is_mixed(text) or _KNOWN.fullmatch(text):
+            return []
+        if self._is_dense(text):
+            return [(0, len(text))]
+        stretches, going = [], False
+        for m in _PIECE.finditer(text):
+            dense = not _KNOWN.fullmatch(m[0]) and self._is_dense(m[0])
+            if dense and going:  # a random string can hold separators itself
+                stretches[-1] = stretches[-1][0], m.end()
+            elif dense:
+                stretches.append(m.span())
+            going = dense
+        return [(a, b) for a, b in stretches if b - a >= SHORTEST and _is_mixed(text[a:b])]
 
     def find(self, text: str) -> list[tuple[int, int, int]]:
         """``(start, kind, end)`` of every secret, in order; ``kind`` is a place in ``KINDS``.
@@ -69,8 +93,8 @@ class Scanner:
             while k < len(known) and known[k][0] < m.end():
                 reach = max(reach, known[k][1])
                 k += 1
-            if reach <= m.start() and self._is_random(m[0]):
-                found.append((m.start(), 3, m.end()))
+            if reach <= m.start():
+                found += [(m.start() + a, 3, m.start() + b) for a, b in self._random_parts(m[0])]
         return sorted(found)
 
 

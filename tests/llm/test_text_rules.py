@@ -41,6 +41,20 @@ def test_secrets(documents):
     assert got[5].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_random_keys_joined_to_words_are_found(documents):
+    # All keys here are made up for the test.
+    key = "sT9xQ2vLp0Zk3WmB7rYd"
+    starts = ["com/account/reset/", "com/documents/shared/", "my-service-production-"]
+    texts = [*(start + key for start in starts), f"com/documents/shared/{key}/download/latest",
+             "com/documents/shared/123e4567-e89b-12d3-a456-426614174000/Download", "Internationalization/of-documents/2024/01/15/v2"]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        got = {r.id: r.spans for r in find_secrets(documents(texts), f.read()).collect()}
+    for k, text in enumerate(texts[:4]):
+        (kind, start, end), = [span.split(":") for span in got[k].split(",")]
+        assert kind == "random" and key in text[int(start):int(end)]
+    assert got[4] == got[5] == ""
+
+
 def test_benchmark_items_are_found_and_clean_texts_stay(spark, documents, prose):
     items = [prose(500 + k, n) for k, n in enumerate((15, 37, 59, 150))]
     benchmark = spark.createDataFrame([*enumerate(items), (8, None), (9, " ")], "item_id int, text string")
