@@ -20,7 +20,7 @@ from quarry.operators.staging import Stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without text in any language of the corpus."""
+    """Drop documents whose text has no letters, and so no language."""
     return with_known_language(docs, queries.language_model(docs))
 
 

@@ -183,10 +183,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, id_column: str
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Rows of ``docs`` whose text is in some language of the model, with all their columns."""
+    """Rows of ``docs`` whose text is in some language of the model, with all their columns.
+
+    Every text with a letter is in the language most like it, so only texts
+    without letters go.  That also holds if the model has no languages.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def spoken(texts: pa.Array) -> np.ndarray:
+        if not sent.value.languages:
+            return np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()], bool)
         return np.concatenate([language_shares(part, sent.value).any(axis=1) for part in text_slices(texts.to_pylist())])
 
     return keep_rows(docs, text_column, spoken)
