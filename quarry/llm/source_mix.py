@@ -1,8 +1,8 @@
 """Mix sources to target weights by a low-discrepancy schedule.
 
 The texts of every source, shuffled by a hash, form one stream of words that is
-cut into blocks of equal length.  The mix is a sequence of slots of one block
-each.  Slot ``i`` takes its source from the point ``i * golden ratio`` (modulo
+cut into blocks of equal length, shorter ones for small sources so that these
+can meet their targets too.  The mix is a sequence of slots of one block each.  Slot ``i`` takes its source from the point ``i * golden ratio`` (modulo
 1) on the sources' cumulative shares, so every stretch of the mix holds each
 source close to its share.  The slots of a source, numbered in order, take its
 blocks in turn and begin again after the last.
@@ -22,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 256
+# Blocks that a source has at least, if it has as many words.
+LEAST_BLOCKS = 16
 # Ranges of each source's shuffled documents, and slots in each range of the schedule.
 RANGES = 4096
 SLOTS_PER_RANGE = 4096
@@ -47,6 +49,11 @@ def _running(rows: DataFrame, within: list[str], part: str, order: list[Column],
             .withColumn("before", F.col("_start") + F.col("_here")).select(*rows.columns, "before"))
 
 
+def _blocks() -> Column:
+    """Number of blocks of a source of ``source_size`` words."""
+    return F.greatest(F.ceil(F.col("source_size") / BLOCK_WORDS), F.least(F.col("source_size"), F.lit(LEAST_BLOCKS)))
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """``source, source_size, target`` from ``source, source_size``.
 
@@ -79,13 +86,13 @@ def schedule(targets: DataFrame) -> DataFrame:
     """``slot, source, block``: the blocks of the mix in order.
 
     ``targets`` has ``source, source_size, target``; block ``b`` of a source is
-    the ``b``-th of ``ceil(source_size / BLOCK_WORDS)`` equal parts of it.
+    the ``b``-th of its equal parts.
     """
     spark = targets.sparkSession
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    # Shares count blocks, which are a little shorter than BLOCK_WORDS where a source doesn't divide evenly.
+    blocks = _blocks()
+    # Shares count blocks, whose length differs between sources.
     wanted = F.col("target") * blocks / F.col("source_size")
     lines = (targets.where("source_size > 0").withColumn("blocks", blocks).withColumn("_wanted", wanted)
              .withColumn("_all", F.sum("_wanted").over(everything))
@@ -130,7 +137,7 @@ def mix_sources(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     placed = _running(sized, ["source"], "range", [F.col("order"), F.col("id"), F.col("size")], "size")
     known = placed.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     known = Stage(spark, "mix-placed").write(known.withColumn("row", F.monotonically_increasing_id()))
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    blocks = _blocks()
     edge = lambda b: F.floor(b * F.col("source_size") / blocks)  # first word of a block
     touched = (known.where("size > 0").withColumn("block", F.explode(F.sequence(
         F.greatest(F.floor(F.col("before") * blocks / F.col("source_size")) - 1, F.lit(0)),

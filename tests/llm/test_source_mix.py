@@ -35,3 +35,9 @@ def test_mix_meets_its_targets(documents, prose):
 def test_no_documents(documents):
     assert mix_sources(documents([])).count() == 0
     assert [r.taken for r in mix_sources(documents([None, ""])).collect()] == [0, 0]
+
+
+def test_tiny_sources_meet_their_targets(documents, prose):
+    texts = [prose(k, 100 + k) for k in range(60)] + [prose(99, 40_000)]
+    rows = mix_sources(documents(texts, sources=[f"s{k:02}" for k in range(61)])).collect()
+    assert all(abs(r.taken - r.target) <= 0.15 * r.target for r in rows)
