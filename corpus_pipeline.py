@@ -7,7 +7,7 @@ return documents with the columns they came with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import queries
@@ -25,16 +25,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row of each document.
+    """Keep one row of each group of near copies.
 
-    Rows without an id cannot be told apart by their group; of those with the
-    same text, one stays.
+    Rows are told apart by a number of their own, as different texts can share an id.
     """
-    kept = near_duplicates(docs, shingle_words=5).where("kept and id is not null").select(F.col("id").alias("_kept")).distinct()
-    text = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return (docs.join(kept, F.col("doc_id") == F.col("_kept"), "left").where("_kept is not null or doc_id is null")
-            .withColumn("_kept", F.row_number().over(Window.partitionBy("doc_id", text).orderBy("text")))
-            .where("_kept = 1").select(*docs.columns))
+    numbered = Stage(spark, "numbered").write(docs.withColumn("_row", F.monotonically_increasing_id()))
+    kept = near_duplicates(numbered, "_row", shingle_words=5).where("kept").select(F.col("id").alias("_kept"))
+    return numbered.join(kept, F.col("_row") == F.col("_kept")).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
