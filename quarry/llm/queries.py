@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.benchmark_overlap import find_benchmark_items
 from quarry.llm.compression_quality import quality_scores
+from quarry.llm.embedding_duplicates import embedding_duplicates
+from quarry.llm.fill_in_middle import fill_in_middle, restore, with_digests
 from quarry.llm.language_mixture import SAMPLE_PER_LANGUAGE, LanguageModel, fit_languages, identify_languages
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.rule_votes import judge_texts
@@ -118,3 +120,18 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
     """Every document with surrogates in place of personal data."""
     key = os.environ.get("SURROGATE_KEY", SURROGATE_KEY).encode()
     return replace_personal_data(table(spark, tables_dir, "documents"), key).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors of one label whose cosines reach 0.93."""
+    return embedding_duplicates(table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def documents_filled_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form and digest of every rearranged document, and the digest of the text restored from it."""
+    rearranged = with_digests(fill_in_middle(table(spark, tables_dir, "documents")), "output_sha256")
+    restored = with_digests(restore(rearranged), "restored_sha256")
+    facts = ["id", "n", "form", "prefix_chars", "middle_chars"]
+    return (restored.where("output_sha256 is not null or restored_sha256 is not null").groupBy("row", *facts)
+            .agg(F.max("output_sha256").alias("output_sha256"), F.max("restored_sha256").alias("restored_sha256"))
+            .drop("row").withColumnRenamed("id", "doc_id"))
