@@ -6,6 +6,7 @@ of ``documents`` unless it says otherwise.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from quarry.llm.benchmark_overlap import find_benchmark_items
 from quarry.llm.compression_quality import quality_scores
 from quarry.llm.embedding_duplicates import embedding_duplicates
 from quarry.llm.fill_in_middle import fill_in_middle, restore, with_digests
+from quarry.llm.filter_audit import audit_filters
 from quarry.llm.language_mixture import SAMPLE_PER_LANGUAGE, LanguageModel, fit_languages, identify_languages
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.rule_votes import judge_texts
@@ -29,6 +31,8 @@ from quarry.operators.staging import Stage
 END_OF_DOCUMENT = 1
 # Key of the surrogates where the environment variable SURROGATE_KEY names none.
 SURROGATE_KEY = "change me"
+# Micro-batches in which streams read a table, however many files it has.
+STREAM_BATCHES = 4
 # Score from which a document counts as having the label.
 POSITIVE = 0.3
 
@@ -135,3 +139,13 @@ def documents_filled_in_middle(spark: SparkSession, tables_dir: str) -> DataFram
     return (restored.where("output_sha256 is not null or restored_sha256 is not null").groupBy("row", *facts)
             .agg(F.max("output_sha256").alias("output_sha256"), F.max("restored_sha256").alias("restored_sha256"))
             .drop("row").withColumnRenamed("id", "doc_id"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source of ``documents``, for every order of the filters."""
+    docs = table(spark, tables_dir, "documents")
+    files = math.ceil(len(docs.inputFiles()) / STREAM_BATCHES)
+    # A pattern, since a stream takes a table that is a single file only by pattern.
+    stream = (spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", max(files, 1))
+              .parquet(f"{tables_dir}/documents{{.parquet}}"))
+    return audit_filters(stream, table(spark, tables_dir, "labels"))

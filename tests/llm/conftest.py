@@ -1,4 +1,5 @@
 import random
+import tempfile
 
 import pytest
 
@@ -23,3 +24,8 @@ def prose():
         draw = random.Random(seed)
         return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))
     return write
+
+
+@pytest.fixture()
+def scratch_folder():
+    return tempfile.mkdtemp(prefix="quarry-llm-")
