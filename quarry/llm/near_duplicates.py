@@ -2,7 +2,7 @@
 
 Two documents are linked when the Jaccard similarity of their sets of word
 shingles reaches a threshold; components of linked documents are groups of
-near copies.  The work runs in four steps, each linear in the rows it gets:
+near copies.  The work runs in five steps, each linear in the rows it gets:
 
 1. One pass over the texts hashes every shingle set under ``BAND_ROWS`` x
    ``BANDS`` / 2 permutations and keeps both the minimum and the maximum
@@ -12,9 +12,14 @@ near copies.  The work runs in four steps, each linear in the rows it gets:
 2. Documents with equal sets are linked to the smallest id among them, and
    only that one goes on.  Documents that share buckets, directly or through
    others, form a candidate group.
-3. Candidate groups are cut into blocks of bounded size, and each block
+3. Texts that share boilerplate can chain up to large candidate groups without
+   being similar.  Groups that would take several blocks are split first: with
+   the shingles that are common in the group put last, two linked sets
+   share one of the first fifth of either, whatever the order (for a
+   threshold of 80%).  Only documents that share such a shingle stay together.
+4. Candidate groups are cut into blocks of bounded size, and each block
    compares its full sets exactly.
-4. Groups of several blocks are finished across blocks: first one block
+5. Groups of several blocks are finished across blocks: first one block
    visits all others, which joins nearly everything that belongs together;
    then every document still outside its group's largest component visits
    all blocks.  Any two linked documents have then met or are connected.
@@ -40,6 +45,10 @@ BAND_ROWS = 5
 # Most documents, and about the most shingles, compared in one task at once.
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 4_000_000
+# Most candidates (of some 50 bytes each) whose groups are sent to the texts; beyond, texts and groups are joined by a shuffle.
+BROADCAST_CANDIDATES = 1_000_000
+# Share of a group's documents from which a shingle counts as common in it.
+COMMON = 0.02
 
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(0, 2**63, BANDS // 2 * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -121,14 +130,77 @@ def links_within(sets: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
 def _link_blocks(shingle_words: int, percent: int):
     def link(table: pa.Table) -> pa.Table:
         ids = table["id"].combine_chunks()
-        parts = [distinct_hashes(*shingle_hashes(*word_hashes(t, fold_case=True), shingle_words))
-                 for t in slices(table["text"])]
-        sizes = np.concatenate([np.diff(at) for _, at in parts])
-        label = links_within(np.concatenate([s for s, _ in parts]), np.r_[0, np.cumsum(sizes)], percent)
+        label = links_within(*_sets(table["text"], shingle_words), percent)
         return pa.table({"src": ids, "dst": ids.take(pa.array(label))})
     return link
 
 
+def _sets(texts: pa.ChunkedArray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of all texts, and the bounds of each text's."""
+    parts = [distinct_hashes(*shingle_hashes(*word_hashes(t, fold_case=True), shingle_words)) for t in slices(texts)]
+    return np.concatenate([s for s, _ in parts]), np.r_[0, np.cumsum(np.concatenate([np.diff(at) for _, at in parts]))]
+
+
+def _common_shingles(shingle_words: int):
+    def common(table: pa.Table) -> pa.Table:
+        values, held = np.unique(_sets(table["text"], shingle_words)[0], return_counts=True)
+        often = values[held > max(1, COMMON * len(table))].astype(np.int64)
+        return pa.table({"of_group": table["group"][:1], "common": pa.array([often], pa.list_(pa.int64()))})
+    return common
+
+
+def _rarest_shingles(shingle_words: int, percent: int):
+    def rarest(members: pa.Table, common: pa.Table) -> pa.Table:
+        if not len(members):
+            return pa.table({"id": pa.array([], pa.int64()), "shingle": pa.array([], pa.int64())})
+        sets, at = _sets(members["text"], shingle_words)
+        often = common["common"].combine_chunks().flatten().to_numpy().astype(np.uint64)
+        size = np.diff(at)
+        row = np.repeat(np.arange(len(size)), size)
+        order = np.lexsort((sets, np.isin(sets, often), row))
+        needed = size - (percent * size + 99) // 100 + 1
+        first = np.arange(len(sets)) - at[row] < needed[row]
+        return pa.table({"id": members["id"].combine_chunks().take(pa.array(row[first])),
+                         "shingle": sets[order][first].astype(np.int64)})
+    return rarest
+
+
+def _leader_edges(held: DataFrame, key: str) -> DataFrame:
+    """Edges ``src, dst`` from each ``id`` to the smallest that shares a value of ``key``."""
+    leaders = held.groupBy(key).agg(F.min("id").alias("leader"), F.max("id").alias("_last")).where("leader != _last")
+    return held.join(leaders.drop("_last"), key).select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
+
+
+def _dealt(grouped: DataFrame) -> DataFrame:
+    """``id, group, blocks, block`` of candidates ``id, group, n``."""
+    blocks = grouped.groupBy("group").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    return grouped.join(blocks, "group").select(
+        "id", "n", "group", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+
+
+def _with_texts(texts: DataFrame, dealt: DataFrame, candidates: int) -> DataFrame:
+    return texts.join(F.broadcast(dealt) if candidates <= BROADCAST_CANDIDATES else dealt, "id")
+
+
+def _split_groups(large: DataFrame, stage: Stage, shingle_words: int, percent: int) -> DataFrame:
+    """``id, group, n`` of the groups that remain of ``large`` ones by their rarer shingles.
+
+    What is common is judged by one block of each group; any judgement keeps
+    linked documents together.
+    """
+    common = large.where("block = 0").groupBy("group").applyInArrow(
+        _common_shingles(shingle_words), "of_group bigint, common array<bigint>")
+    blocks = (large.select(F.col("group").alias("of_group"), F.col("block").alias("of_block")).distinct()
+              .join(common, "of_group"))
+    held = stage.write(large.select("group", "block", "id", "text").groupBy("group", "block")
+                       .cogroup(blocks.groupBy("of_group", "of_block"))
+                       .applyInArrow(_rarest_shingles(shingle_words, percent), "id bigint, shingle bigint"))
+    labels = component_labels(_leader_edges(held, "shingle"))
+    return stage.write(labels.join(large.select("id", "n").distinct(), F.col("vertex") == F.col("id"))
+                       .select("id", F.col("label").alias("group"), "n"))
+
+
 def _across_blocks(members: DataFrame, visitors: DataFrame, link) -> DataFrame:
     """Links between ``visitors`` and all blocks of their groups.
 
@@ -168,18 +240,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                                        F.when(F.col("id") == F.col("first"), F.col("buckets"))
                                                        .alias("buckets")))
     held = copies.where("buckets is not null").select("id", F.explode("buckets").alias("bucket"))
-    leaders = held.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("_last")).where("leader != _last")
-    candidates = held.join(leaders.drop("_last"), "bucket").select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
-    groups = component_labels(candidates)
+    groups = component_labels(_leader_edges(held, "bucket"))
 
-    sizes = copies.where("buckets is not null").groupBy("id").agg(F.max("n_shingles").alias("_n"))
-    grouped = Stage(spark, "groups").write(groups.join(sizes, groups["vertex"] == sizes["id"])
-                                           .select("id", F.col("label").alias("group"), "_n"))
-    blocks = grouped.groupBy("group").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_DOCUMENTS, F.sum("_n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    dealt = grouped.join(blocks, "group").select(
-        "id", "group", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
-    members = Stage(spark, "members").write(texts.join(dealt, "id"))
+    sizes = copies.where("buckets is not null").groupBy("id").agg(F.max("n_shingles").alias("n"))
+    stage = Stage(spark, "members")
+    grouped = stage.write(groups.join(sizes, groups["vertex"] == sizes["id"]).select("id", F.col("label").alias("group"), "n"))
+    members = stage.write(_with_texts(texts, _dealt(grouped), grouped.count()))
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        split = _split_groups(large, stage, shingle_words, percent)
+        members = members.where("blocks = 1").unionByName(stage.write(
+            _with_texts(large.select("id", "text"), _dealt(split), split.count())))
 
     link = _link_blocks(shingle_words, percent)
     links = Stage(spark, "links")

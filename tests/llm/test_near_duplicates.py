@@ -1,3 +1,4 @@
+import collections
 import re
 
 import pytest
@@ -36,3 +37,14 @@ def test_components_match_all_pairs(documents, prose, monkeypatch, block):
     assert {r.id: r.component_id for r in got if r.id is not None} == want
     assert all(r.kept == (r.id is None or r.id == r.component_id) for r in got)
     assert {r.id: r.n_shingles for r in got if r.id in (0, 1, 2, 3, 5)} == {0: 0, 1: 0, 2: 0, 3: 1, 5: 1}
+
+
+def test_shared_boilerplate_does_not_keep_documents_together(spark, prose, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_DOCUMENTS", 50)
+    shared = prose(99, 60)
+    texts = [(k, 1, 0, 60, f"{shared} {prose(k, 60)}") for k in range(200)] + [(300, 1, 1, 60, f"{shared} {prose(7, 60)} end")]
+    large = spark.createDataFrame([(i, g, b + i % 4, n, t) for i, g, b, n, t in texts],
+                                  "id bigint, group bigint, block int, n bigint, text string")
+    left = {r.id: r.group for r in module._split_groups(large, module.Stage(spark, "split-test"), 5, 80).collect()}
+    assert left[7] == left[300]
+    assert len(left) < 40 and max(collections.Counter(left.values()).values()) < 8
