@@ -2,10 +2,12 @@
 
 Five filters look at a text; one of them asks whether a document with a
 smaller id has the same text.  The answer can change as files arrive: a
-smaller id may come last.  So documents run through a stream that keeps, for
-each text, the smallest id seen so far.  When a smaller one arrives, the
+smaller id may come last.  So documents run through a stream whose state keeps,
+for each text, the smallest id seen so far.  When a smaller one arrives, the
 documents that held the place before are taken back from the counters of
-their part and counted again as copies.
+their part and counted again as copies.  Texts are told apart by a 128-bit hash,
+and a bucket of hashes is one value of the state, so that a task handles many
+texts at once.
 
 Documents become one small row each before anything is shuffled, and rows of a
 text that many documents share are summed within each Arrow batch, so that a
@@ -19,7 +21,6 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +39,10 @@ SHORT, REPETITIVE, SHOUTING, SYMBOLS, COPY = (1 << k for k in range(5))
 NO_ID = 2 ** 63 - 1
 
 _COUNTERS = "part string, failed int, good int, toxic int, n bigint"
-_STATE = "first bigint, failed int, holders array<struct<part:string,good:int,toxic:int,n:bigint>>"
+_FIRSTS = pa.schema([("key", pa.binary()), ("id", pa.int64()), ("part", pa.string()), ("failed", pa.int32()),
+                     ("good", pa.int32()), ("toxic", pa.int32()), ("n", pa.int64())])
+# Texts that a bucket of the state should hold, some 60 bytes each.
+BUCKET_TEXTS = 2000
 _SYMBOL = np.isin(np.arange(256), list(b"#$%&*|"))
 
 
@@ -81,49 +85,38 @@ def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = batch.to_pandas()
         least = rows["id"] == rows.groupby("key")["id"].transform("min")
         sums = rows.assign(failed=rows["failed"].where(least, rows["failed"] | COPY)).groupby(
-            ["part", "failed", "good", "toxic"], as_index=False).size().assign(key=rows["key"].max(), id=None)
-        firsts = rows[least].groupby(["key", "id", "part", "failed", "good", "toxic"], as_index=False).size()
-        out = pd.concat([firsts.astype({"id": object}), sums]).rename(columns={"size": "n"})
-        yield pa.RecordBatch.from_pandas(out, pa.schema([
-            ("key", pa.binary()), ("id", pa.int64()), ("part", pa.string()), ("failed", pa.int32()),
-            ("good", pa.int32()), ("toxic", pa.int32()), ("n", pa.int64())]), preserve_index=False)
-
-
-def _settle(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the smallest id of a text, and correct the counters for documents that turn out to be copies."""
-    first, failed, holders = state.get if state.exists else (None, None, ())
-    holders = Counter({tuple(h[:3]): h[3] for h in holders})
-    changes = Counter()
-    before = first
-    for frame in frames:
-        for i, part, bits, good, toxic, n in zip(*(frame[c].tolist() for c in ("id", "part", "failed", "good", "toxic", "n"))):
-            if i is None or i != i:
-                changes[part, bits, good, toxic] += n
-                continue
-            i = int(i)
-            if first is not None and i > first:
-                late = {(part, good, toxic): n}
-            elif i == first:
-                late = {}
-                holders[part, good, toxic] += n
-            else:
-                late, holders, first, failed = holders, Counter({(part, good, toxic): n}), i, bits
-            for (p, g, t), count in late.items():
-                changes[p, bits, g, t] -= count
-                changes[p, bits | COPY, g, t] += count
-    if first is not None:
-        state.update((first, failed, [(*h, n) for h, n in holders.items()]))
-    if changes:
-        yield pd.DataFrame([(*c, n) for c, n in changes.items()], columns=["part", "failed", "good", "toxic", "n"])
-
-
-def count_failures(docs: DataFrame, labels: DataFrame, work: str, id_column: str = "doc_id", text_column: str = "text",
-                   part_column: str = "source") -> DataFrame:
+            ["part", "failed", "good", "toxic"], as_index=False).size().assign(key=rows["key"].max(), id=0, summed=True)
+        firsts = rows[least].groupby(["key", "id", "part", "failed", "good", "toxic"], as_index=False).size().assign(summed=False)
+        yield pa.RecordBatch.from_pandas(pd.concat([firsts, sums]).rename(columns={"size": "n"}),
+                                         _FIRSTS.append(pa.field("summed", pa.bool_())), preserve_index=False)
+
+
+def _settle(bucket: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep the smallest id of each text, and correct the counters for documents that turn out to be copies."""
+    new = pd.concat(frames)
+    yield new.loc[new["summed"], ["part", "failed", "good", "toxic", "n"]]
+    rows = new[~new["summed"]]
+    if state.exists:
+        rows = pd.concat([pa.ipc.open_stream(state.get[0]).read_pandas(), rows])
+    first = rows["id"] == rows.groupby("key")["id"].transform("min")
+    late = rows.loc[~first, ["part", "failed", "good", "toxic", "n"]]
+    yield late.assign(n=-late["n"])
+    yield late.assign(failed=late["failed"] | COPY)
+    held = pa.BufferOutputStream()
+    with pa.ipc.new_stream(held, _FIRSTS) as out:
+        out.write_table(pa.Table.from_pandas(rows[first], _FIRSTS, preserve_index=False))
+    state.update((held.getvalue().to_pybytes(),))
+
+
+def count_failures(docs: DataFrame, labels: DataFrame, work: str, buckets: int = 64, id_column: str = "doc_id",
+                   text_column: str = "text", part_column: str = "source") -> DataFrame:
     """``part, failed, good, toxic, n``: documents by the filters they fail and their labels.
 
     ``docs`` is a stream, of which everything now there is processed;
     ``work`` is a folder for its checkpoint and counters.  Called again with
-    the same folder, it goes on with the files that came since.
+    the same folder and ``buckets``, it goes on with the files that came since.
+    A bucket should come to hold about ``BUCKET_TEXTS`` texts; state beyond the
+    executors' memory needs Spark's RocksDB state store.
 
     A null text counts as empty and a null part as the empty string.  A
     document without an id counts as one with the largest id.  Documents that
@@ -138,8 +131,9 @@ def count_failures(docs: DataFrame, labels: DataFrame, work: str, id_column: str
         _judge, "id bigint, part string, key binary, failed int")
     thinned = judged.join(marks, F.col("id") == F.col("_id"), "left").select(
         "id", "part", "key", "failed", F.coalesce("good", F.lit(0)).alias("good"),
-        F.coalesce("toxic", F.lit(0)).alias("toxic")).mapInArrow(_thin, "key binary, id bigint, " + _COUNTERS)
-    changes = thinned.groupBy("key").applyInPandasWithState(_settle, _COUNTERS, _STATE, "update", "NoTimeout")
+        F.coalesce("toxic", F.lit(0)).alias("toxic")).mapInArrow(_thin, f"key binary, id bigint, {_COUNTERS}, summed boolean")
+    changes = thinned.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))).groupBy("bucket").applyInPandasWithState(
+        _settle, _COUNTERS, "firsts binary", "update", "NoTimeout")
 
     log = BatchLog(spark, f"{work}/counters", _COUNTERS)
     by = ["part", "failed", "good", "toxic"]
@@ -183,6 +177,7 @@ def orders_of_filters(counters: DataFrame) -> DataFrame:
         "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
 
 
-def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``orders_of_filters`` over everything that the stream ``docs`` holds now."""
-    return orders_of_filters(count_failures(docs, labels, Stage(docs.sparkSession, "filter-audit").root))
+def audit_filters(docs: DataFrame, labels: DataFrame, n_docs: int) -> DataFrame:
+    """``orders_of_filters`` over everything that the stream ``docs`` holds now, some ``n_docs`` documents."""
+    work = Stage(docs.sparkSession, "filter-audit").root
+    return orders_of_filters(count_failures(docs, labels, work, max(64, n_docs // BUCKET_TEXTS)))

@@ -148,4 +148,4 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A pattern, since a stream takes a table that is a single file only by pattern.
     stream = (spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", max(files, 1))
               .parquet(f"{tables_dir}/documents{{.parquet}}"))
-    return audit_filters(stream, table(spark, tables_dir, "labels"))
+    return audit_filters(stream, table(spark, tables_dir, "labels"), docs.count())

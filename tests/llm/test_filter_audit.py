@@ -55,7 +55,7 @@ def test_audit_matches_plain_counts_as_smaller_ids_arrive(spark, scratch_folder,
         for rows in batches[k:k + 2]:
             spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch_folder}/docs")
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_folder}/docs")
-        counters = module.count_failures(stream, labels, work)
+        counters = module.count_failures(stream, labels, work, buckets=3)
     best = {i: (max(q or 0 for j, q, _ in marks if j == i), max(t or 0 for j, _, t in marks if j == i)) for i, _, _ in marks}
     got = {(r.part, r.filter_order, r.step): tuple(r)[3:] for r in module.orders_of_filters(counters).collect()}
     assert got == plain_audit([d for b in batches for d in b], best)
@@ -65,4 +65,4 @@ def test_empty_table(spark, scratch_folder):
     schema = "doc_id bigint, text string, source string"
     spark.createDataFrame([], schema).write.parquet(f"{scratch_folder}/docs")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
-    assert module.audit_filters(spark.readStream.schema(schema).parquet(f"{scratch_folder}/docs"), labels).collect() == []
+    assert module.audit_filters(spark.readStream.schema(schema).parquet(f"{scratch_folder}/docs"), labels, 0).collect() == []
