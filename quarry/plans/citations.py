@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import cycles as cy
 from quarry.operators import edges as ed
 from quarry.operators import graph as gr
 from quarry.operators import text as tx
@@ -177,6 +178,23 @@ def citation_weak_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gr.weak_components(edges(spark, tables_dir))
 
 
+def citation_cycle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patents that cite each other in circles, which points to wrong edges: a patent can only cite earlier ones."""
+    return cy.cycle_groups(edges(spark, tables_dir))
+
+
+# Reachability by recursion; fit for small tables only.
+CITATION_CYCLE_GROUPS_SQL = _SQL_EDGES.replace("WITH lines", "WITH RECURSIVE lines", 1) + """,
+pairs AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
+core AS (SELECT * FROM pairs WHERE src IN (SELECT dst FROM pairs) AND dst IN (SELECT src FROM pairs)),
+reach AS (SELECT src, dst FROM core UNION SELECT r.src, c.dst FROM reach r JOIN core c ON r.dst = c.src),
+mutual AS (SELECT a.src AS vertex, a.dst AS other FROM reach a JOIN reach b ON a.src = b.dst AND a.dst = b.src),
+groups AS (SELECT vertex, min(other) AS cycle_group, count(*) AS size FROM mutual GROUP BY vertex HAVING count(*) > 1),
+inside AS (SELECT g.cycle_group, count(*) AS inner_edges FROM pairs p JOIN groups g ON g.vertex = p.src
+           JOIN groups h ON h.vertex = p.dst AND h.cycle_group = g.cycle_group GROUP BY 1)
+SELECT vertex, cycle_group, size, inner_edges FROM groups JOIN inside USING (cycle_group)"""
+
+
 def citation_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct patents reached in one step and within two steps."""
     return gr.two_hop_reach(edges(spark, tables_dir))

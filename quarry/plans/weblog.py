@@ -464,3 +464,10 @@ c AS (SELECT DISTINCT h, greatest(a, h * 3600) AS t FROM h),
 n AS (SELECT c.h, t, count(*) AS peak FROM c JOIN h ON h.h = c.h AND h.a <= t AND h.b >= t GROUP BY 1, 2)
 SELECT to_timestamp(h * 3600) AS hour, peak::BIGINT AS peak, to_timestamp(t) AS peak_at FROM n
 QUALIFY row_number() OVER (PARTITION BY h ORDER BY peak DESC, t) = 1"""
+
+
+# Windows of five minutes with at least ten requests of one client, and the time of the tenth.
+REQUEST_BURST_ALERTS_SQL = _SQL_RECORDS + """
+SELECT ip, to_timestamp(epoch(ts)::BIGINT // 300 * 300) AS window_start, count(*) AS requests,
+       list_sort(list(ts))[10] AS reached_at
+FROM records WHERE ts IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 10"""

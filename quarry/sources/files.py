@@ -5,12 +5,14 @@
 ``read_ordered_lines`` also numbers lines within their file without a
 per-file window: line numbers are the count of lines in earlier splits of the
 same file plus the position within the split, so a huge file still reads in
-parallel.
+parallel.  ``TextFiles`` stands in for a folder of line tables, so that jobs
+and queries read text files as they read tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,11 @@ def read_documents(spark: SparkSession, paths) -> DataFrame:
                     F.col("value").alias("line")))
 
 
+def _scan(spark: SparkSession, paths) -> DataFrame:
+    """Lines of files and of all files below folders; a missing path is an error."""
+    return spark.read.option("recursiveFileLookup", True).text(_paths(paths))
+
+
 def read_ordered_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """``file_path, line_no, line`` with 1-based line numbers per file.
 
@@ -45,7 +52,7 @@ def read_ordered_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataF
     split's smallest id.  Split sizes are summed over earlier splits of the
     same file (one small row per split) to give each split's offset.
     """
-    scan = (spark.read.text(_paths(paths))
+    scan = (_scan(spark, paths)
             .select(_file_name(F.col("_metadata.file_path")).alias("file_path"),
                     F.col("_metadata.file_block_start").alias("split_start"),
                     F.monotonically_increasing_id().alias("row_id"),
@@ -60,3 +67,29 @@ def read_ordered_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataF
             .select("file_path",
                     (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
                     "line"))
+
+
+@dataclass(frozen=True)
+class TextFiles:
+    """Text files and folders in place of a folder of line tables.
+
+    Lines end at LF, CR or CRLF, and a byte order mark at the start of a file
+    is no text.  Base names are taken literally.  With ``numbered=False`` line
+    numbers tell lines apart but don't follow their order, which saves a
+    second scan of the files.
+    """
+
+    paths: Sequence[str] | str
+    numbered: bool = True
+
+    def lines(self, spark: SparkSession, file_column: str) -> DataFrame:
+        if self.numbered:
+            return read_ordered_lines(spark, self.paths).withColumnRenamed("file_path", file_column)
+        return _scan(spark, self.paths).select(
+            _file_name(F.col("_metadata.file_path")).alias(file_column),
+            F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+
+
+def unnumbered(source: str | TextFiles) -> str | TextFiles:
+    """``source`` for work that doesn't depend on the order of lines."""
+    return replace(source, numbered=False) if isinstance(source, TextFiles) else source

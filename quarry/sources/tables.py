@@ -12,17 +12,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.sources.files import TextFiles
+
 CORPUS_KEY = ("file_path", "line_no")
 ACCESS_LOG_KEY = ("log_file", "line_no")
 CITATION_KEY = ("source_file", "line_no")
+LINE_KEYS = {"corpus_lines": CORPUS_KEY, "access_log_lines": ACCESS_LOG_KEY, "citation_lines": CITATION_KEY}
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``<tables_dir>/<name>.parquet``."""
+def read_table(spark: SparkSession, tables_dir: str | TextFiles, name: str) -> DataFrame:
+    """A Parquet table ``<tables_dir>/<name>.parquet``, or the lines of text files in the form of line table ``name``."""
+    if isinstance(tables_dir, TextFiles):
+        return tables_dir.lines(spark, LINE_KEYS[name][0])
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -39,25 +44,24 @@ def distinct_lines(df: DataFrame, key=("file_path", "line_no")) -> DataFrame:
     return df.select(*key, *[c for c in df.columns if c not in key]).distinct()
 
 
+def _line_table(spark: SparkSession, tables_dir: str | TextFiles, name: str) -> DataFrame:
+    lines = read_table(spark, tables_dir, name).select(*LINE_KEYS[name], "line")
+    return lines if isinstance(tables_dir, TextFiles) else distinct_lines(lines, LINE_KEYS[name])
+
+
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct corpus lines: ``file_path, line_no, line``."""
-    return distinct_lines(
-        read_table(spark, tables_dir, "corpus_lines").select("file_path", "line_no", "line"),
-        CORPUS_KEY)
+    return _line_table(spark, tables_dir, "corpus_lines")
 
 
 def access_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct access-log lines: ``log_file, line_no, line``."""
-    return distinct_lines(
-        read_table(spark, tables_dir, "access_log_lines").select("log_file", "line_no", "line"),
-        ACCESS_LOG_KEY)
+    return _line_table(spark, tables_dir, "access_log_lines")
 
 
 def citation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct citation lines: ``source_file, line_no, line``."""
-    return distinct_lines(
-        read_table(spark, tables_dir, "citation_lines").select("source_file", "line_no", "line"),
-        CITATION_KEY)
+    return _line_table(spark, tables_dir, "citation_lines")
 
 
 def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:

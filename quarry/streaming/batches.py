@@ -44,12 +44,14 @@ class BatchLog:
 def run_deduplicated(spark: SparkSession, source: str, schema: StructType | str, key: list[str],
                      checkpoint: str, handle: Callable[[DataFrame, int], None],
                      max_files_per_trigger: int | None = None,
-                     prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
+                     prepare: Callable[[DataFrame], DataFrame] | None = None,
+                     then: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Process every file now in ``source`` and stop (``availableNow``).
 
     ``handle(batch, batch_id)`` receives each micro-batch of rows whose
     ``key`` was not seen before; ``prepare`` (optional) maps the line rows to
-    the rows that are de-duplicated.  Running again later resumes from
+    the rows that are de-duplicated, and ``then`` (optional) is a keyed
+    operation with state of its own on what is left.  Running again later resumes from
     ``checkpoint`` with the files that arrived since.
     """
     reader = spark.readStream.schema(schema)
@@ -67,7 +69,7 @@ def run_deduplicated(spark: SparkSession, source: str, schema: StructType | str,
         finally:
             batch.unpersist()
 
-    query = (fresh.writeStream.foreachBatch(each)
+    query = ((then(fresh) if then else fresh).writeStream.outputMode("update" if then else "append").foreachBatch(each)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
