@@ -12,17 +12,17 @@ near copies.  The work runs in five steps, each linear in the rows it gets:
 2. Documents with equal sets are linked to the smallest id among them, and
    only that one goes on.  Documents that share buckets, directly or through
    others, form a candidate group.
-3. Texts that share boilerplate can chain up to large candidate groups without
-   being similar.  Groups that would take several blocks are split first: with
-   the shingles that are common in the group put last, two linked sets
-   share one of the first fifth of either, whatever the order (for a
-   threshold of 80%).  Only documents that share such a shingle stay together.
-4. Candidate groups are cut into blocks of bounded size, and each block
-   compares its full sets exactly.
-5. Groups of several blocks are finished across blocks: first one block
-   visits all others, which joins nearly everything that belongs together;
-   then every document still outside its group's largest component visits
-   all blocks.  Any two linked documents have then met or are connected.
+3. Candidate groups are cut into blocks of bounded size, and each block
+   compares its full sets exactly.  In groups of several blocks, the first also
+   visits all others, which joins nearly everything that belongs together.
+4. Texts that share boilerplate can chain up to large candidate groups without
+   being similar.  So groups with more than a block of documents still outside
+   their largest component are split, and step 3 is repeated: with the shingles
+   that are common in the group put last, two linked sets share one of the first
+   fifth of either, whatever the order (for a threshold of 80%).  Only
+   documents that share such a shingle stay together.
+5. Every document still outside its group's largest component visits all
+   blocks.  Any two linked documents have then met or are connected.
 
 Nothing is capped, and no step lists all pairs of a bucket.
 """
@@ -218,6 +218,24 @@ def _across_blocks(members: DataFrame, visitors: DataFrame, link) -> DataFrame:
             .applyInArrow(link, "src bigint, dst bigint").where("src != dst"))
 
 
+def _link_groups(members: DataFrame, found: DataFrame, links: Stage, link) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``found`` and further links, the members of groups of several blocks, and those outside their group's largest component.
+
+    Links are searched within blocks, and between each group's first block and its others.
+    """
+    found = links.write(found.unionByName(
+        members.groupBy("group", "block").applyInArrow(link, "src bigint, dst bigint").where("src != dst")))
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return found, large, large
+    found = found.unionByName(links.write(_across_blocks(large, large.where("block = 0"), link)))
+    joined = large.join(component_labels(found), F.col("id") == F.col("vertex"), "left").withColumn(
+        "label", F.coalesce("label", "id"))
+    main = (joined.groupBy("group", "label").count().groupBy("group")
+            .agg(F.max_by("label", F.struct("count", "label")).alias("_main")))
+    return found, large, links.write(joined.join(main, "group").where("label != _main").select(*large.columns))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``id, n_shingles, component_id, kept`` for each row of ``docs``.
@@ -246,24 +264,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stage = Stage(spark, "members")
     grouped = stage.write(groups.join(sizes, groups["vertex"] == sizes["id"]).select("id", F.col("label").alias("group"), "n"))
     members = stage.write(_with_texts(texts, _dealt(grouped), grouped.count()))
-    large = members.where("blocks > 1")
-    if not large.isEmpty():
-        split = _split_groups(large, stage, shingle_words, percent)
-        members = members.where("blocks = 1").unionByName(stage.write(
-            _with_texts(large.select("id", "text"), _dealt(split), split.count())))
-
-    link = _link_blocks(shingle_words, percent)
-    links = Stage(spark, "links")
-    found = links.write(copies.select(F.col("id").alias("src"), F.col("first").alias("dst")).where("src != dst").unionByName(
-        members.groupBy("group", "block").applyInArrow(link, "src bigint, dst bigint").where("src != dst")))
-    large = members.where("blocks > 1")
-    if not large.isEmpty():
-        found = found.unionByName(links.write(_across_blocks(large, large.where("block = 0"), link)))
-        joined = large.join(component_labels(found), F.col("id") == F.col("vertex"), "left").withColumn(
-            "label", F.coalesce("label", "id"))
-        main = (joined.groupBy("group", "label").count().groupBy("group")
-                .agg(F.max_by("label", F.struct("count", "label")).alias("_main")))
-        outside = joined.join(main, "group").where("label != _main").select(*large.columns)
+    link, links = _link_blocks(shingle_words, percent), Stage(spark, "links")
+    found = copies.select(F.col("id").alias("src"), F.col("first").alias("dst")).where("src != dst")
+    found, large, outside = _link_groups(members, found, links, link)
+    crowds = outside.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_DOCUMENTS).select("group")
+    crowded = large.join(crowds, "group", "left_semi")
+    if not crowded.isEmpty():
+        split = _split_groups(crowded, stage, shingle_words, percent)
+        members = stage.write(_with_texts(crowded.select("id", "text"), _dealt(split), split.count()))
+        few = outside.join(crowds, "group", "left_anti")
+        found, smaller, still_outside = _link_groups(members, found, links, link)
+        found = found.unionByName(links.write(_across_blocks(smaller, still_outside, link)))
+        outside = few
+    if not outside.isEmpty():
         found = found.unionByName(links.write(_across_blocks(large, outside, link)))
 
     labels = component_labels(found)
