@@ -29,8 +29,6 @@ from quarry.llm.toxicity import toxicity_scores
 from quarry.operators.staging import Stage
 
 END_OF_DOCUMENT = 1
-# Key of the surrogates where the environment variable SURROGATE_KEY names none.
-SURROGATE_KEY = "change me"
 # Micro-batches in which streams read a table, however many files it has.
 STREAM_BATCHES = 4
 # Score from which a document counts as having the label.
@@ -121,8 +119,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with surrogates in place of personal data."""
-    key = os.environ.get("SURROGATE_KEY", SURROGATE_KEY).encode()
+    """Every document with surrogates in place of personal data.
+
+    The environment variable ``SURROGATE_KEY`` holds the secret key.  Without
+    it each run draws a new one, and surrogates differ from run to run.
+    """
+    key = os.environ.get("SURROGATE_KEY", "").encode() or os.urandom(32)
     return replace_personal_data(table(spark, tables_dir, "documents"), key).withColumnRenamed("id", "doc_id")
 
 

@@ -10,7 +10,8 @@ address tells.
 Different values must not meet in one surrogate, and no surrogate may be a
 value that occurs.  All distinct values are checked for that with joins, and
 those that clash draw again until none does.  Names and e-mail addresses get
-longer surrogates then, so that there are always more of these than values.
+longer surrogates then, so that there are always more of these than values;
+numbers that are nearly used up trade places in a secret order.
 Only values that drew more than once have to be looked up when texts are
 rewritten.
 """
@@ -29,7 +30,8 @@ from quarry.operators.staging import Stage
 
 EMAIL, ADDRESS, CARD, PHONE, NAME = "email", "ip", "card", "phone", "name"
 
-_EMAIL = re.compile(r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)+")
+# The two sides of the @ in an e-mail address, the first one backwards.
+_LOCAL, _DOMAIN = re.compile(r"[\w.+%-]+"), re.compile(r"[\w-]+(?:\.[\w-]+)+")
 _ADDRESS = r"(?<![\d.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\d]|\.\d)"
 _CARD = r"(?<![\d])(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\d)"
 _PHONE = r"(?<![\d\w])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
@@ -47,8 +49,15 @@ TITLES = {"Dr", "Prof", "St"}
 _NAMED = re.compile(
     rf"\b({'|'.join(sorted(ADDRESS_FORMS, key=len, reverse=True))})\.? "
     rf"(?=((?:(?:(?:{'|'.join(sorted(TITLES))}|[^\W\d_])\.|(?:[^\W\d_]['’])?[^\W\d_]+)[ -]?){{1,9}}))")
+# What a part of a name can be: a word, also with a letter and an apostrophe before it.
+_WORDS = re.compile(r"\w+"), re.compile(r"\b\w['’]\w+")
 # Capital parts of a name.
 MOST_PARTS = 3
+# Digits at the end of a telephone number that are replaced.
+PHONE_DIGITS = 10
+# Share of all numbers of a form from which on free ones are not drawn by chance, and the mark of such values.
+CROWDED = 0.25
+FULL_POOL = -1
 # Consonants and vowels of surrogate names, and the ending by gender.
 SCRIPTS = {
     "latin": ("bdfgklmnprstvz", "aeiou", {"m": "on", "f": "ia"}),
@@ -85,6 +94,18 @@ def _name_parts(text: str) -> dict[str, str]:
     return parts
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each e-mail address; a side of an ``@`` is read once, so long runs of letters take no longer."""
+    reach, at = 0, text.find("@")
+    while at >= 0:
+        local, domain = _LOCAL.match(text[reach:at][::-1]), _DOMAIN.match(text, at + 1)
+        reach = at + 1
+        if local and domain:
+            reach = domain.end()
+            yield at - local.end(), reach
+        at = text.find("@", reach)
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """``(start, end, kind, value)`` of all entities in order, without overlaps.
 
@@ -92,15 +113,12 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     digits of numbers, and a name's gender and letters.  A name found once is
     found wherever it stands alone in the text.
     """
-    found = []
-    if "@" in text:
-        found += [(m.start(), m.end(), EMAIL, m[0].lower()) for m in _EMAIL.finditer(text)]
+    found = [(start, end, EMAIL, text[start:end].lower()) for start, end in _emails(text)]
     for m in _NUMBER.finditer(text):
         value = m[0] if m.lastgroup == ADDRESS else re.sub(r"\D", "", m[0])
         found.append((m.start(), m.end(), m.lastgroup, value))
     if any(form in text for form in ADDRESS_FORMS) and (parts := _name_parts(text)):
-        spelled = "|".join(map(re.escape, sorted(parts, key=len, reverse=True)))
-        found += [(m.start(), m.end(), NAME, f"{parts[m[0]]}:{m[0]}") for m in re.finditer(rf"\b(?:{spelled})\b", text)]
+        found += [(m.start(), m.end(), NAME, f"{parts[m[0]]}:{m[0]}") for word in _WORDS for m in word.finditer(text) if m[0] in parts]
     out, reach = [], 0
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
         if entity[0] >= reach:
@@ -133,17 +151,59 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _next_number(key: bytes, pool: str, number: int, size: int) -> int:
+    """The number after ``number`` on a circle through all numbers below ``size``, in an order that the key fixes.
+
+    So no two numbers have the same next one, and none is its own.
+    """
+    half = (size.bit_length() + 1) // 2
+    mixed = lambda step, part: int.from_bytes(hmac.digest(key, f"{pool}\0{step}\0{part}".encode(), "sha256")[:8], "big") % (1 << half)
+
+    def place(n: int) -> int:
+        left, right = n >> half, n % (1 << half)
+        for step in range(6):
+            left, right = right, left ^ mixed(step, right)
+        return left << half | right
+
+    def number_at(n: int) -> int:
+        left, right = n >> half, n % (1 << half)
+        for step in reversed(range(6)):
+            left, right = right ^ mixed(step, left), left
+        return left << half | right
+
+    def within(step, n: int) -> int:
+        n = step(n)
+        while n >= size:
+            n = step(n)
+        return n
+
+    return within(number_at, (within(place, number) + 1) % size)
+
+
+def _from_full_pool(key: bytes, kind: str, value: str) -> str:
+    """Surrogate of an address or telephone number among nearly all numbers of its form."""
+    if kind == ADDRESS:
+        first, *rest = map(int, value.split("."))
+        n = _next_number(key, f"{kind}{first}", int.from_bytes(bytes(rest), "big"), 1 << 24)
+        return ".".join(map(str, (first, *n.to_bytes(3, "big"))))
+    keep = max(len(value) - PHONE_DIGITS, 0)
+    size = len(value) - keep
+    return value[:keep] + str(_next_number(key, f"{kind}{value[:keep]}/{size}", int(value[keep:]), 10 ** size)).zfill(size)
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """Replacement value for an entity's ``value``, of the same kind."""
+    if attempt == FULL_POOL:
+        return _from_full_pool(key, kind, value)
     draw = _Draws(key, kind, value, attempt).below
     if kind == ADDRESS:
-        first = value.split(".")[0]
-        return ".".join([first if first in ("10", "127") else str(11 + draw(212)), *(str(draw(256)) for _ in range(2)), str(1 + draw(254))])
+        first, other = value.split(".")[0], 11 + draw(211)
+        return ".".join([first if first in ("10", "127") else str(other + (other >= 127)), *(str(draw(256)) for _ in range(2)), str(1 + draw(254))])
     if kind == CARD:
         digits = value[0] + "".join(str(draw(10)) for _ in value[1:-1])
         return digits + (_check_digit(digits) if _check_digit(value[:-1]) == value[-1] else str(draw(10)))
     if kind == PHONE:
-        keep = max(len(value) - 10, 0)
+        keep = max(len(value) - PHONE_DIGITS, 0)
         return value[:keep] + "".join(str(draw(9) + 1 if k == 0 else draw(10)) for k in range(len(value) - keep))
     if kind == EMAIL:
         local, domain = value.rsplit("@", 1)
@@ -187,16 +247,36 @@ def _draw(key: bytes):
     return draw
 
 
+def _first_attempts(values: DataFrame) -> DataFrame:
+    """``kind, value, attempt`` with attempt 0, or ``FULL_POOL`` where the values take up much of all numbers of their form."""
+    octet, digits = F.substring_index("value", ".", 1), F.length("value")
+    alone = octet.isin("10", "127")
+    keep = F.greatest(digits - PHONE_DIGITS, F.lit(0))
+    pools = values.select(
+        "kind", "value", F.when(F.col("kind") == ADDRESS, F.when(alone, octet).otherwise(""))
+        .when(F.col("kind") == PHONE, F.concat_ws("/", F.left("value", keep), digits)).alias("pool"),
+        F.when(F.col("kind") == ADDRESS, F.when(alone, 2.0 ** 24).otherwise(211 * 2.0 ** 24))
+        .otherwise(0.9 * F.pow(F.lit(10.0), digits - keep)).alias("size"))
+    crowded = (pools.where("pool is not null").groupBy("kind", "pool").agg(F.count("*").alias("n"), F.max("size").alias("size"))
+               .where(F.col("n") >= CROWDED * F.col("size")).select("kind", "pool", F.lit(FULL_POOL).alias("attempt")))
+    return pools.join(crowded, ["kind", "pool"], "left").select("kind", "value", F.coalesce("attempt", F.lit(0)).alias("attempt"))
+
+
 def distinct_surrogates(values: DataFrame, key: bytes) -> DataFrame:
-    """``kind, value, attempt, drawn`` for distinct ``kind, value``, with no ``drawn`` twice or among the values."""
+    """``kind, value, attempt, drawn`` for distinct ``kind, value``, with no ``drawn`` twice or among the values.
+
+    Where a quarter of all addresses or telephone numbers of a form occur, each
+    gets the next one in a secret order instead: none twice and none its own,
+    but it can be another real value.
+    """
     rounds = Stage(values.sparkSession, "surrogates")
     schema = "kind string, value string, attempt int, drawn string"
-    assigned = rounds.write(values.withColumn("attempt", F.lit(0)).mapInArrow(_draw(key), schema), keep=2)
+    assigned = rounds.write(_first_attempts(values).mapInArrow(_draw(key), schema), keep=2)
     taken = values.select("kind", F.col("value").alias("drawn"), F.lit(True).alias("_real"))
     while True:
         owners = assigned.groupBy("kind", "drawn").agg(F.min("value").alias("_owner"))
         judged = assigned.join(owners, ["kind", "drawn"]).join(taken, ["kind", "drawn"], "left").withColumn(
-            "_again", (F.col("value") != F.col("_owner")) | F.coalesce("_real", F.lit(False)))
+            "_again", (F.col("attempt") != FULL_POOL) & ((F.col("value") != F.col("_owner")) | F.coalesce("_real", F.lit(False))))
         clashing = judged.where("_again").select("kind", "value", (F.col("attempt") + 1).alias("attempt"))
         if clashing.isEmpty():
             return assigned
@@ -232,7 +312,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, *, id_column: str = "doc_
     id_type = docs.schema[id_column].dataType.simpleString()
     entities = Stage(spark, "entities").write(texts.mapInArrow(_extract, f"id {id_type}, kind string, value string"))
     drawn = distinct_surrogates(entities.select("kind", "value").distinct(), key)
-    again = entities.join(drawn.where("attempt > 0"), ["kind", "value"]).select(
+    again = entities.join(drawn.where("attempt != 0"), ["kind", "value"]).select(
         F.col("id").alias("_id"), F.concat_ws("\0", "kind", "value").alias("k"), "attempt").distinct()
     again = Stage(spark, "redrawn").write(again.groupBy("_id").agg(F.map_from_entries(
         F.collect_list(F.struct("k", "attempt"))).alias("again")))

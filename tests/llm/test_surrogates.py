@@ -1,3 +1,7 @@
+import re
+import time
+
+from quarry.llm import surrogates as module
 from quarry.llm.surrogates import distinct_surrogates, find_entities, replace_personal_data
 
 KEY = b"test"
@@ -53,3 +57,27 @@ def test_names_with_particles_and_short_names_are_found():
     }
     for text, expected in names.items():
         assert [text[start:end] for start, end, _, _ in find_entities(text)] == expected, text
+
+
+def test_addresses_are_those_of_a_plain_pattern():
+    # All addresses are made up for the test.
+    plain = re.compile(r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)+")
+    for text in ("a@b.org", "a@b.org+c@d.org", "x a.b@c-d.e.org, @ @@ f@g h@i.j@k.org", "é+1@ü.de.", "a@b.@c.d", "@a.b", "a@", ""):
+        assert [text[a:b] for a, b in module._emails(text)] == plain.findall(text), text
+
+
+def test_long_runs_take_no_long_time():
+    for run in ("a" * 10**6, "7" * 10**6, "a." * 500_000, "Mr A" + "b" * 10**6):
+        start = time.process_time()
+        find_entities(f"{run}@ {run}")
+        assert time.process_time() - start < 3
+
+
+def test_numbers_that_are_nearly_used_up_still_get_surrogates(spark, monkeypatch):
+    # With four of six digits replaced there are 10,000 numbers of the form, and all but a few occur.
+    monkeypatch.setattr(module, "PHONE_DIGITS", 4)
+    values = [("phone", f"49{k:04}") for k in range(9990)] + [("phone", "491234567"), ("ip", "10.0.0.1")]
+    drawn = distinct_surrogates(spark.createDataFrame(values, "kind string, value string"), KEY).collect()
+    assert len({r.drawn for r in drawn}) == len(values) and all(r.drawn != r.value for r in drawn)
+    assert {r.attempt for r in drawn if len(r.value) == 6} == {module.FULL_POOL}
+    assert module.surrogate(KEY, "ip", "10.1.2.3", module.FULL_POOL).startswith("10.")
