@@ -100,23 +100,29 @@ def test_hits_matches_power_iteration(spark, tables):
     assert max(abs(got[v][0] - hub[idx[v]]) for v in verts) < 1e-6
 
 
-def test_forecast_is_the_seasonal_average(spark, tables):
+def test_forecast_is_the_fading_average_of_each_hour(spark, tables):
     d, con = tables
     rows = con.execute(weblog._SQL_RECORDS + """
         SELECT coalesce(l.location, 'unknown'), ts::DATE, hour(ts), count(*)
         FROM (SELECT *, nullif(regexp_extract(ip, '[^.]+'), '') AS prefix FROM records WHERE ts IS NOT NULL) r
         LEFT JOIN ip_locations l ON r.prefix = l.prefix GROUP BY 1, 2, 3""").fetchall()
-    last = max(r[1] for r in rows)
-    window = {last - dt.timedelta(days=i) for i in range(7)}
+    per_day = collections.Counter()
+    for _, day, _, n in rows:
+        per_day[day] += n
+    usual = np.median(np.repeat(list(per_day.values()), list(per_day.values())))
+    days = [day for day, n in per_day.items() if n >= usual / 10]
+    last = max(days)
+    fade = 0.5 ** (1 / clients.HALF_LIFE_DAYS)
+    weights = sum(fade ** k for k in range((last - min(days)).days + 1))
     want = collections.defaultdict(float)
     for loc, day, h, n in rows:
-        if day in window:
-            want[(loc, h)] += n / 7
-    got = {(r.location, r.hour.hour): r.forecast_requests for r in clients.request_volume_forecast(spark, d).collect()}
-    assert all(r.date() == last + dt.timedelta(days=1) for r in
-               [row.hour for row in clients.request_volume_forecast(spark, d).collect()])
-    for key, value in got.items():
-        assert abs(value - want.get(key, 0.0)) < 1e-9, key
+        if day <= last:
+            want[(loc, h)] += n * fade ** (last - day).days / weights
+    forecast = clients.request_volume_forecast(spark, d).collect()
+    assert {r.hour.date() for r in forecast} == {last + dt.timedelta(days=1)}
+    assert len(forecast) == 24 * len({loc for loc, _, _, _ in rows})
+    for r in forecast:
+        assert abs(r.forecast_requests - want[r.location, r.hour.hour]) < 1e-6, r
 
 
 def test_hits_on_tiny_graph_matches(spark):
