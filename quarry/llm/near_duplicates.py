@@ -229,7 +229,8 @@ def _link_groups(members: DataFrame, found: DataFrame, links: Stage, link) -> tu
     if large.isEmpty():
         return found, large, large
     found = found.unionByName(links.write(_across_blocks(large, large.where("block = 0"), link)))
-    joined = large.join(component_labels(found), F.col("id") == F.col("vertex"), "left").withColumn(
+    own = found.join(large.select(F.col("id").alias("src")), "src", "left_semi")
+    joined = large.join(component_labels(own), F.col("id") == F.col("vertex"), "left").withColumn(
         "label", F.coalesce("label", "id"))
     main = (joined.groupBy("group", "label").count().groupBy("group")
             .agg(F.max_by("label", F.struct("count", "label")).alias("_main")))
