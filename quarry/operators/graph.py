@@ -114,34 +114,50 @@ def hits(edges: DataFrame, iterations: int = 1000, tol: float = 1e-12) -> DataFr
     raise RuntimeError(f"scores still move by {delta} after {iterations} rounds")
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
+def _roots(parents: DataFrame) -> DataFrame:
+    """``vertex, label`` where ``label`` is the last vertex on the way along ``parents`` (``vertex, label``).
+
+    Each round doubles the steps that a vertex has gone.
+    """
+    rounds = Stage(parents.sparkSession, "components-rounds")
+    found = rounds.write(parents, keep=ROLLING)
+    while True:
+        ahead = found.where("vertex != label").select(F.col("vertex").alias("label"), F.col("label").alias("_next"))
+        step = rounds.write(found.join(ahead, "label", "left").select(
+            "vertex", F.coalesce("_next", "label").alias("label"), F.col("_next").isNotNull().alias("_moved")), keep=ROLLING)
+        found = step.select("vertex", "label")
+        if step.where("_moved").isEmpty():
+            return found
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """``vertex, label`` for every end of an edge ``src, dst``; ``label`` is the
     smallest vertex that an undirected path reaches.
 
-    Labels start as the smallest of a vertex and its neighbours.  In each
-    round a vertex takes the smallest label near it and passes that label on
-    to the vertex its own label names, and then every vertex jumps to its
-    label's label.  Passing labels to the named vertex joins whole trees of
-    labels at once, so the rounds needed grow with the logarithm of a
-    component's length, not with the length.  The loop ends only at the fixed
-    point, where labels agree across every edge.
+    Every vertex points to the smallest of itself and its neighbours, which
+    makes trees whose roots are their smallest vertices.  Each tree then becomes
+    one vertex, and only edges between different trees go on.  As each tree has
+    at least two vertices, what is left at least halves each time, and all
+    rounds together cost little more than the first.
     """
-    fixed, rounds = Stage(edges.sparkSession, "components"), Stage(edges.sparkSession, "components-rounds")
-    ends = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = fixed.write(ends.distinct())
-    labels = rounds.write(undirected.groupBy(F.col("src").alias("vertex"))
-                          .agg(F.min(F.least("src", "dst")).alias("label")), keep=ROLLING)
-    while True:
-        near = (undirected.join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("_l")), "dst")
-                .groupBy(F.col("src").alias("vertex")).agg(F.min("_l").alias("_near")))
-        step = rounds.write(labels.join(near, "vertex").select(
-            "vertex", F.col("label").alias("_old"), F.least("label", "_near").alias("label")), keep=ROLLING)
-        if step.where(F.col("label") != F.col("_old")).isEmpty():
-            return labels
-        passed = step.groupBy(F.col("_old").alias("vertex")).agg(F.min("label").alias("_passed"))
-        ahead = step.select(F.col("vertex").alias("label"), F.col("label").alias("_next"))
-        labels = rounds.write(step.join(ahead, "label").join(passed, "vertex", "left")
-                              .select("vertex", F.least("label", "_next", "_passed").alias("label")), keep=ROLLING)
+    stage = Stage(edges.sparkSession, "components")
+    left, trees = stage.write(edges.select("src", "dst").distinct()), []
+    while not trees or not left.isEmpty():
+        trees.append(_roots(_both_ways(left).groupBy(F.col("src").alias("vertex"))
+                            .agg(F.min(F.least("src", "dst")).alias("label"))))
+        ends = (left.join(trees[-1].select(F.col("vertex").alias("src"), F.col("label").alias("_a")), "src")
+                .join(trees[-1].select(F.col("vertex").alias("dst"), F.col("label").alias("_b")), "dst"))
+        left = stage.write(ends.where("_a != _b").select(F.least("_a", "_b").alias("src"), F.greatest("_a", "_b").alias("dst"))
+                           .distinct())
+    labels = trees.pop()
+    while trees:
+        further = labels.select(F.col("vertex").alias("label"), F.col("label").alias("_root"))
+        labels = trees.pop().join(further, "label", "left").select("vertex", F.coalesce("_root", "label").alias("label"))
+    return stage.write(labels)
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
