@@ -74,6 +74,22 @@ def prefix_max_in_group(df: DataFrame, group: list[str], order: str, value: str,
             .drop("_in", "_before", b))
 
 
+def prefix_sum_in_group(df: DataFrame, group: list[str], order: str, value: str,
+                        out: str, block: int = 1 << 16) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the group strictly before in ``order``, 0 for the first."""
+    b = "_blk"
+    rows = df.withColumn(b, F.floor(F.col(order) / block))
+    w = (Window.partitionBy(*group, b).orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    inside = rows.withColumn("_in", F.sum(value).over(w))
+    block_sum = inside.groupBy(*group, b).agg(F.sum(value).alias("_bsum"))
+    wb = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    before = block_sum.select(*group, b, F.sum("_bsum").over(wb).alias("_before_block"))
+    return (_same(inside, before, [*group, b])
+            .withColumn(out, F.coalesce("_in", F.lit(0)) + F.coalesce("_before_block", F.lit(0)))
+            .drop("_in", "_before_block", b))
+
+
 def global_positions(df: DataFrame, order: list, out: str = "seq",
                      partitions: int | None = None) -> DataFrame:
     """Add ``out``, the 1-based position of each row in ``order``.

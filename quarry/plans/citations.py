@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import cores as co
 from quarry.operators import cycles as cy
 from quarry.operators import edges as ed
 from quarry.operators import graph as gr
+from quarry.operators import influence as nf
 from quarry.operators import text as tx
 from quarry.sources import tables
 
@@ -195,6 +197,16 @@ inside AS (SELECT g.cycle_group, count(*) AS inner_edges FROM pairs p JOIN group
 SELECT vertex, cycle_group, size, inner_edges FROM groups JOIN inside USING (cycle_group)"""
 
 
+def citation_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each patent lies in the densely linked part of the citation graph."""
+    return co.core_numbers(edges(spark, tables_dir))
+
+
+def citation_influence_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many patents build on each patent, directly or through chains of citations."""
+    return nf.influence(edges(spark, tables_dir))
+
+
 def citation_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct patents reached in one step and within two steps."""
     return gr.two_hop_reach(edges(spark, tables_dir))

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators import index as ix
 from quarry.operators import pairs as pr
+from quarry.operators import phrases as ph
 from quarry.operators import sketches as sk
 from quarry.operators import text as tx
+from quarry.operators.staging import Stage
 from quarry.sources import tables
 
 # Distinct corpus lines and whitespace tokens, shared by the SQL statements.
@@ -312,3 +314,26 @@ def frequent_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = tx.explode_tokens(corpus(spark, tables_dir))
     hits = sk.heavy_hitters(words, "word", FREQUENT_SHARE, FREQUENT_BELOW, FREQUENT_COUNTERS)
     return hits.select("word", F.col("estimate").alias("n"))
+
+
+# --- phrases -----------------------------------------------------------------
+
+PHRASES = ("end of section", "the car", "car car", "car jeep")
+
+
+def phrase_search(spark: SparkSession, tables_dir: str, phrases=PHRASES) -> DataFrame:
+    """Every place where one of ``phrases`` stands word for word, by an index of word positions written first."""
+    index = f"{Stage(spark, 'phrase-index').root}/index"
+    ph.write_phrase_index(corpus(spark, tables_dir), index)
+    return ph.find_phrases(spark, index, phrases)
+
+
+PHRASE_SEARCH_SQL = """
+WITH lines AS (SELECT DISTINCT ON (file_path, line_no) file_path, line_no,
+                 regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS words FROM corpus_lines),
+toks AS (SELECT file_path, line_no, unnest(words) AS a, generate_subscripts(words, 1)::BIGINT AS pos FROM lines),
+runs AS (SELECT *, lead(a) OVER w AS b, lead(a, 2) OVER w AS c FROM toks
+         WINDOW w AS (PARTITION BY file_path ORDER BY line_no, pos))
+SELECT 'end of section' AS phrase, file_path, line_no, pos FROM runs WHERE a = 'end' AND b = 'of' AND c = 'section'
+UNION ALL SELECT a || ' ' || b, file_path, line_no, pos FROM runs
+WHERE (a, b) IN (('the', 'car'), ('car', 'car'), ('car', 'jeep'))"""
