@@ -17,20 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import ROLLING, simple_pairs, vertices_of
+from quarry.operators.graph import ROLLING, numbered, simple_pairs
 from quarry.operators.staging import Stage
 
 
-def _numbered(pairs: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """``vertex, number`` in random but repeatable order, and ``src, dst`` by number."""
-    numbers = stage.write(vertices_of(pairs).withColumn("_h", F.xxhash64("vertex", F.lit(3))).repartition("_h")
-                          .sortWithinPartitions("_h", "vertex").select("vertex", F.monotonically_increasing_id().alias("number")))
-    return numbers, stage.write(
-        pairs.join(numbers.select(F.col("vertex").alias("src"), F.col("number").alias("_src")), "src")
-        .join(numbers.select(F.col("vertex").alias("dst"), F.col("number").alias("_dst")), "dst")
-        .select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
-
-
 def _trimmed(edges: DataFrame) -> DataFrame:
     """Edges whose source is led to and whose target leads on; others lie on no circle."""
     return (edges.join(edges.select(F.col("dst").alias("src")), "src", "left_semi")
@@ -67,7 +57,7 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     are ignored.
     """
     stage, rounds = Stage(edges.sparkSession, "cycles"), Stage(edges.sparkSession, "cycles-rounds")
-    numbers, pairs = _numbered(simple_pairs(edges), stage)
+    numbers, pairs = numbered(simple_pairs(edges), stage)
     left = stage.write(_trimmed(_trimmed(pairs)))
     members = edges.sparkSession.createDataFrame([], "vertex bigint, root bigint")
     while not left.isEmpty():

@@ -70,6 +70,18 @@ def test_components_of_long_chains_take_few_rounds(spark, monkeypatch):
     assert len(written) < 60
 
 
+def test_core_numbers_look_at_falling_vertices_only(spark, monkeypatch):
+    """A chain is peeled off from its ends in many rounds, while a dense group beside it has come to rest."""
+    looked_at = []
+    lowered = cores._lowered
+    monkeypatch.setattr(cores, "_lowered", lambda links, some, *rest: looked_at.append(some.count()) or lowered(links, some, *rest))
+    dense = [(f"d{a}", f"d{b}") for a in range(40) for b in range(a)]
+    chain = [(f"c{k}", f"c{k + 1}") for k in range(12)]
+    got = dict(map(tuple, cores.core_numbers(spark.createDataFrame(dense + chain, "src string, dst string")).collect()))
+    assert got == {f"d{k}": 39 for k in range(40)} | {f"c{k}": 1 for k in range(13)}
+    assert len(looked_at) > 5 and sum(looked_at) < 2 * len(got)
+
+
 def test_influence_of_large_sets_is_close(spark):
     """20,000 vertices lead to ``a``, and by way of it to a circle."""
     edges = spark.range(20_000).selectExpr("cast(id AS string) AS src", "'a' AS dst").union(
