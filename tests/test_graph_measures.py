@@ -82,6 +82,21 @@ def test_core_numbers_look_at_falling_vertices_only(spark, monkeypatch):
     assert len(looked_at) > 5 and sum(looked_at) < 2 * len(got)
 
 
+def test_influence_sketches_stay_small(spark, monkeypatch):
+    widest = []
+    write = Stage.write
+
+    def measured(self, df, keep=None):
+        table = write(self, df, keep)
+        if "sketch" in table.columns:
+            widest.append(table.selectExpr("max(length(sketch))").first()[0])
+        return table
+
+    monkeypatch.setattr(Stage, "write", measured)
+    influence.influence(spark.range(20_000).selectExpr("cast(id AS string) AS src", "'a' AS dst"))
+    assert 0 < max(widest) < 5000
+
+
 def test_influence_of_large_sets_is_close(spark):
     """20,000 vertices lead to ``a``, and by way of it to a circle."""
     edges = spark.range(20_000).selectExpr("cast(id AS string) AS src", "'a' AS dst").union(
