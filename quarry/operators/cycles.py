@@ -17,14 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import ROLLING, numbered, simple_pairs
+from quarry.operators.graph import ROLLING, numbered, shuffled, simple_pairs
 from quarry.operators.staging import Stage
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:
     """Edges whose source is led to and whose target leads on; others lie on no circle."""
-    return (edges.join(edges.select(F.col("dst").alias("src")), "src", "left_semi")
-            .join(edges.select(F.col("src").alias("dst")), "dst", "left_semi").select("src", "dst"))
+    return (edges.join(shuffled(edges.select(F.col("dst").alias("src"))), "src", "left_semi")
+            .join(shuffled(edges.select(F.col("src").alias("dst"))), "dst", "left_semi").select("src", "dst"))
 
 
 def _extremes(edges: DataFrame, rounds: Stage) -> DataFrame:
@@ -33,16 +33,16 @@ def _extremes(edges: DataFrame, rounds: Stage) -> DataFrame:
     found = rounds.write(ends.withColumn("before", F.col("vertex")).withColumn("behind", F.col("vertex"))
                          .withColumn("moved", F.lit(True)), keep=ROLLING)
     while True:
-        came = (edges.join(found.select(F.col("vertex").alias("src"), "before"), "src")
+        came = (edges.join(shuffled(found.select(F.col("vertex").alias("src"), "before")), "src")
                 .groupBy(F.col("dst").alias("vertex")).agg(F.min("before").alias("_before")))
-        went = (edges.join(found.select(F.col("vertex").alias("dst"), "behind"), "dst")
+        went = (edges.join(shuffled(found.select(F.col("vertex").alias("dst"), "behind")), "dst")
                 .groupBy(F.col("src").alias("vertex")).agg(F.min("behind").alias("_behind")))
         jump_before = found.select(F.col("vertex").alias("before"), F.col("before").alias("_far_before"))
         jump_behind = found.select(F.col("vertex").alias("behind"), F.col("behind").alias("_far_behind"))
         before, behind = F.least("_far_before", "_before"), F.least("_far_behind", "_behind")
         found = rounds.write(
-            found.join(jump_before, "before").join(jump_behind, "behind")
-            .join(came, "vertex", "left").join(went, "vertex", "left")
+            found.join(shuffled(jump_before), "before").join(shuffled(jump_behind), "behind")
+            .join(shuffled(came), "vertex", "left").join(shuffled(went), "vertex", "left")
             .select("vertex", before.alias("before"), behind.alias("behind"),
                     ((before < F.col("before")) | (behind < F.col("behind"))).alias("moved")), keep=ROLLING)
         if found.where("moved").isEmpty():
@@ -64,8 +64,8 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
         found = stage.write(_extremes(left, rounds))
         members = members.unionByName(found.where("before = behind").select("vertex", F.col("before").alias("root")))
         seen = found.where("before != behind")
-        ends = (left.join(seen.select(F.col("vertex").alias("src"), "before", "behind"), "src")
-                .join(seen.select(F.col("vertex").alias("dst"), F.col("before").alias("_b"), F.col("behind").alias("_e")), "dst"))
+        ends = (left.join(shuffled(seen.select(F.col("vertex").alias("src"), "before", "behind")), "src")
+                .join(shuffled(seen.select(F.col("vertex").alias("dst"), F.col("before").alias("_b"), F.col("behind").alias("_e"))), "dst"))
         left = stage.write(_trimmed(stage.write(ends.where("before = _b AND behind = _e").select("src", "dst"))))
 
     members = stage.write(members)

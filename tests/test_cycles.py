@@ -53,5 +53,14 @@ def test_long_circle_takes_few_rounds(spark, monkeypatch):
     assert len(written) < 60
 
 
+def test_no_table_of_the_search_is_sent_through_the_driver(spark, monkeypatch):
+    plans = []
+    write = Stage.write
+    monkeypatch.setattr(Stage, "write", lambda self, df, keep=None: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or write(self, df, keep))
+    assert len(cycles.cycle_groups(spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c")], "src string, dst string")).collect()) == 2
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_no_edges(spark):
     assert cycles.cycle_groups(spark.createDataFrame([], "src string, dst string")).collect() == []
