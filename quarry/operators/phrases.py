@@ -59,7 +59,9 @@ def find_phrases(spark: SparkSession, path: str, phrases: Iterable[str]) -> Data
               .join(F.broadcast(asked), "word")
               .select("phrase", "_length", "_k", "file_path", F.inline("places")))
     first = F.col("_k") == 0
-    return (places.groupBy("phrase", "_length", "file_path", (F.col("at") - F.col("_k")).alias("_start"))
+    start = ["phrase", "_length", "file_path", "_start"]
+    # Few places share a start, so counting before the shuffle would only fill the memory of tasks.
+    return (places.withColumn("_start", F.col("at") - F.col("_k")).repartition(*start).groupBy(*start)
             .agg(F.count("*").alias("_found"), F.max(F.when(first, F.col("line_no"))).alias("line_no"),
                  F.max(F.when(first, F.col("pos"))).alias("pos"))
             .where("_found = _length").select("phrase", "file_path", "line_no", "pos"))

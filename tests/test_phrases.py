@@ -29,3 +29,11 @@ def test_phrases_are_found_as_by_a_plain_scan(spark, scratch, monkeypatch):
     got = [tuple(r) for r in phrases.find_phrases(spark, path, asked).collect()]
     assert len(got) == len(set(got)) and set(got) == plain_search(rows, asked)
     assert phrases.find_phrases(spark, path, []).collect() == []
+
+
+def test_places_are_dealt_out_before_they_are_counted(spark, scratch):
+    """Else each task would hold nearly all places that it reads."""
+    path = os.path.join(scratch, "index")
+    phrases.write_phrase_index(spark.createDataFrame([("a", 1, "car car")], "file_path string, line_no bigint, line string"), path)
+    plan = phrases.find_phrases(spark, path, ["car car"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression")
