@@ -64,8 +64,12 @@ def pair_count(sequences: DataFrame, doc: str = "file_path", block: int = LINE_B
 
 
 def pair_count_per_document(sequences: DataFrame, doc: str = "file_path", block: int = LINE_BLOCK) -> DataFrame:
-    """``<doc>, first, second, n``: pair occurrences within each document."""
-    return (adjacent_pairs(sequences, doc, block)
+    """``<doc>, first, second, n``: pair occurrences within each document.
+
+    Most pairs occur once in a document, so counting before the shuffle would
+    save little and hold nearly all pairs of a task in memory.
+    """
+    return (adjacent_pairs(sequences, doc, block).repartition(doc, "first", "second")
             .groupBy(doc, "first", "second").agg(F.count("*").alias("n")))
 
 

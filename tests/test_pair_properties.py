@@ -69,3 +69,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_pairs_of_documents_are_dealt_out_before_they_are_counted(spark):
+    """Else each task would hold nearly all pairs that it reads."""
+    sequences = spark.createDataFrame([("a", 1, ["x", "y", "x", "y"])], "file_path string, line_no bigint, words array<string>")
+    counts = pr.pair_count_per_document(sequences)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression")
+    assert {tuple(r) for r in counts.collect()} == {("a", "x", "y", 2), ("a", "y", "x", 1)}
