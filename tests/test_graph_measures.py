@@ -111,3 +111,46 @@ def test_no_edges(spark):
     edges = spark.createDataFrame([], "src string, dst string")
     for measure in (graph.component_labels, cores.core_numbers, influence.influence):
         assert measure(edges).collect() == []
+
+
+def descendants(pairs):
+    ahead, found = {v: set() for p in pairs for v in p}, {}
+    for a, b in pairs:
+        ahead[a].add(b)
+    for v in ahead:
+        steps, todo = {v: 0}, [v]
+        for a in todo:
+            for b in ahead[a] - steps.keys():
+                steps[b] = steps[a] + 1
+                todo.append(b)
+        found[v] = (len(steps) - 1, max(steps.values()))
+    return found
+
+
+def test_descendants_match_plain_searches(spark, monkeypatch):
+    """Two separate parts; from one far vertex at first, searches must go on."""
+    monkeypatch.setattr(graph, "FARTHEST", 1)
+    pairs = [(side + a, side + b) for side, seed in (("l", 7), ("r", 8)) for a, b in random_edges(seed, 20, 30)]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    got = {r.vertex: (r.reach, r.depth) for r in graph.descendant_counts(edges).collect()}
+    assert got == descendants(pairs)
+    assert graph.descendant_counts(edges.limit(0)).collect() == []
+
+
+def test_descendants_are_counted_without_listing_all_pairs(spark, monkeypatch):
+    draw = random.Random(9)
+    pairs = [(str(draw.randrange(600)), str(int(600 * draw.random() ** 3))) for _ in range(3000)]
+    pairs += [("0", str(k)) for k in range(0, 600, 4)]
+    largest = []
+    write = Stage.write
+
+    def measured(self, df, keep=None):
+        table = write(self, df, keep)
+        if "origin" in table.columns:
+            largest.append(table.count())
+        return table
+
+    monkeypatch.setattr(Stage, "write", measured)
+    got = {r.vertex: (r.reach, r.depth) for r in graph.descendant_counts(spark.createDataFrame(pairs, "src string, dst string")).collect()}
+    assert got == descendants(pairs)
+    assert max(largest) < 10_000 < 200_000 < sum(reach for reach, _ in got.values())
