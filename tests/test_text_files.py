@@ -58,3 +58,22 @@ def test_missing_and_overlapping_paths_are_refused(spark, folder, scratch):
     for output in (folder, scratch, os.path.join(folder, NAMES[0])):
         with pytest.raises(ValueError):
             jobs.word_count_job(spark, TextFiles(folder), output)
+
+
+def test_many_folders_are_listed_by_few_tasks_and_once(spark, scratch):
+    for k in range(60):
+        os.makedirs(os.path.join(scratch, "in", f"d{k}"))
+        with open(os.path.join(scratch, "in", f"d{k}", "a.txt"), "w") as f:
+            f.write("a b\n")
+
+    def tasks(group, run):
+        spark.sparkContext.setJobGroup(group, group)
+        found, status = run(), spark.sparkContext.statusTracker()
+        stages = [s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
+        return found, sum(status.getStageInfo(s).numTasks for s in stages)
+
+    source, listing = tasks("listing", lambda: TextFiles(os.path.join(scratch, "in")).listed(spark))
+    plain, again = tasks("again", lambda: [source.lines(spark, "file_path") for _ in range(3)])
+    _, unlisted = tasks("unlisted", lambda: TextFiles(os.path.join(scratch, "in")).lines(spark, "file_path"))
+    assert 0 < listing == unlisted <= spark.sparkContext.defaultParallelism and again == 0
+    assert [lines.count() for lines in plain] == [60] * 3
